@@ -57,3 +57,36 @@ def global_top_with_ties(df: DataFrame, value_col: str, k: int, rank_col: str =
     kept = df.where(F.col(value_col) >= F.lit(threshold))
     w = Window.orderBy(F.desc(value_col))
     return kept.withColumn(rank_col, F.rank().over(w).cast("int"))
+
+
+def positions(
+    df: DataFrame,
+    group_col: str,
+    order_col: str,
+    descending: bool = False,
+    block: int = 1 << 16,
+    position_col: str = "position",
+) -> DataFrame:
+    """Number the rows of each group 1, 2, ... by ``order_col`` (unique within the group).
+
+    The ordering range is cut into blocks of ``block`` consecutive values.  A
+    small table of row counts per (group, block) gives each block's offset
+    by a running sum, and rows are numbered within their block only, so no
+    task ever holds more than one block of one group, however big the group.
+    """
+    blk = F.floor(F.col(order_col) / F.lit(block)).cast("bigint")
+    tagged = df.withColumn("_blk", blk)
+    counts = tagged.groupBy(group_col, "_blk").agg(F.count(F.lit(1)).alias("_n"))
+    order = F.desc("_blk") if descending else F.asc("_blk")
+    before = F.coalesce(
+        F.sum("_n").over(
+            Window.partitionBy(group_col).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        ),
+        F.lit(0),
+    )
+    offsets = broadcast_if_small(counts.select(group_col, "_blk", before.alias("_before")))
+    inner = Window.partitionBy(group_col, "_blk").orderBy(F.desc(order_col) if descending else F.asc(order_col))
+    numbered = tagged.withColumn("_in_block", F.row_number().over(inner))
+    return numbered.join(offsets, [group_col, "_blk"]).withColumn(
+        position_col, (F.col("_before") + F.col("_in_block")).cast("bigint")
+    ).drop("_blk", "_before", "_in_block")
