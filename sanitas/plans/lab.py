@@ -146,6 +146,10 @@ class LabFeed:
         # The gate: one small row per file, materialised once and shared by every output.
         self.verdicts = broadcast_if_small(file_verdicts(self.layouts, self.classified))
 
+    def close(self) -> None:
+        """Release the cached per-file verdicts."""
+        self.verdicts.unpersist()
+
     def accepted_lines(self) -> DataFrame:
         gate = self.verdicts.where("accepted").select("feed_file")
         return self.classified.join(gate, "feed_file", "left_semi")
