@@ -2,6 +2,12 @@
 
 Every profile is one aggregate pass per table (partial aggregates on the map
 side), reshaped to long form with ``stack``.
+
+Distinct counts use HyperLogLog sketches from Apache DataSketches
+(``hll_sketch_agg``).  A sketch stays a compact list of hashed values while
+it is small and only turns into a register array once it is large, so the
+partial aggregates that map tasks shuffle stay small even when there are
+thousands of groups.
 """
 
 from __future__ import annotations
@@ -10,9 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Relative standard deviation of the distinct-count sketches; at 0.01 the
-# sketch has 2^14 registers and a 5% error is about six standard deviations.
-PROFILE_RSD = 0.01
+# Sketch size (log2 of registers) for column profiles: 2^14 registers give
+# about 0.8% relative error, so a 5% bound is about six standard errors.
+PROFILE_LG_K = 14
 # Columns whose estimate falls below this are recounted exactly, so small
 # cardinalities come out exact rather than estimated.
 EXACT_BELOW = 1_500
@@ -50,10 +56,25 @@ def column_summary(df: DataFrame, include_dates: bool = False) -> DataFrame:
     )
 
 
-def approx_distinct_counts(df: DataFrame, rsd: float = PROFILE_RSD, exact_below: int = EXACT_BELOW) -> list[tuple]:
+def _sketchable(col: str, dtype: T.DataType | None):
+    # Sketches take integers, strings and binary; a date is sketched as its
+    # day number and any other type as its text, both one-to-one.
+    if dtype is None or isinstance(dtype, (T.IntegerType, T.LongType, T.StringType, T.BinaryType)):
+        return F.col(col)
+    if isinstance(dtype, T.DateType):
+        return F.unix_date(F.col(col))
+    return F.col(col).cast("string")
+
+
+def approx_distinct(col: str, lg_k: int, dtype: T.DataType | None = None):
+    """Estimated distinct non-null values of ``col``, as a whole number."""
+    return F.round(F.hll_sketch_estimate(F.hll_sketch_agg(_sketchable(col, dtype), lg_k))).cast("bigint")
+
+
+def approx_distinct_counts(df: DataFrame, lg_k: int = PROFILE_LG_K, exact_below: int = EXACT_BELOW) -> list[tuple]:
     """``[(column_name, n_rows, approx_distinct)]`` for every column of ``df``.
 
-    One pass estimates all columns with HyperLogLog++; a second pass, only over
+    One pass estimates all columns with HyperLogLog sketches; a second pass, only over
     the columns estimated below ``exact_below``, counts those exactly.  Both
     passes aggregate on the map side, and the exact pass only ever holds
     low-cardinality values.
@@ -61,7 +82,7 @@ def approx_distinct_counts(df: DataFrame, rsd: float = PROFILE_RSD, exact_below:
     cols = df.columns
     row = df.agg(
         F.count(F.lit(1)).alias("_n"),
-        *[F.approx_count_distinct(c, rsd).alias(f"a{i}") for i, c in enumerate(cols)],
+        *[approx_distinct(c, lg_k, df.schema[c].dataType).alias(f"a{i}") for i, c in enumerate(cols)],
     ).first()
     estimates = {c: row[f"a{i}"] for i, c in enumerate(cols)}
     small = [c for c in cols if estimates[c] < exact_below]

@@ -37,7 +37,7 @@ from sanitas.functions.lab_fields import (
     unwrap_line,
 )
 from sanitas.operators.ranking import positions
-from sanitas.session import broadcast_if_small, run_folder
+from sanitas.session import broadcast_if_small, run_folder, spread
 from sanitas.sources.tables import read_table
 
 REPORT_COLUMNS = [out for _, out in REPORT_TEXT_COLUMNS] + [out for _, out in CT_KEYS]
@@ -45,10 +45,6 @@ _DATE_OUTPUTS = {"dob", "collection_date", "testDate"}
 _POS = {name: f"_pos{i}" for i, name in enumerate(REQUIRED_COLUMNS)}
 
 
-def _date_of(name: str) -> str:
-    return dict(REPORT_TEXT_COLUMNS)[name]
-
-
 def repaired(lines: DataFrame) -> DataFrame:
     """``(feed_file, line_no, text)`` for every line, repaired; blank lines keep an empty text."""
     return lines.select("feed_file", "line_no", unwrap_line(F.col("line")).alias("text"))
@@ -72,44 +68,57 @@ def classify(lines: DataFrame, layouts: DataFrame) -> DataFrame:
     """Every non-blank data line with its verdicts and its projected report values.
 
     Columns: ``feed_file, line_no, header_ok, format_code, format_column,
-    format_value, ct_code, ct_raw`` and the 17 report columns.
+    format_value, ct_code, ct_raw`` and the 17 report columns.  The line is
+    split once and each field, date and Ct verdict is computed once, in
+    successive projections, so no expression is evaluated repeatedly.
     """
-    data = repaired(lines.where(F.col("line_no") > 1)).where(F.col("text") != "")
+    data = (
+        spread(lines.where(F.col("line_no") > 1))
+        .select("feed_file", "line_no", unwrap_line(F.col("line")).alias("text"))
+        .where(F.col("text") != "")
+    )
     j = data.join(broadcast_if_small(layouts), "feed_file")
-    fields = F.split(F.col("text"), ",", -1)
-
-    def field(name: str):
-        pos = F.col(_POS[name])
-        return F.when(pos > 0, F.get(fields, pos - 1))
-
-    count_ok = F.size(fields) == F.col("n_fields")
-    dates = {c: dmy_date(field(c)) for c in DATE_COLUMNS}
+    needed = [name for name, _ in REPORT_TEXT_COLUMNS] + [CT_FIELD]
+    split = j.select(
+        "feed_file", "line_no", "header_ok", "n_fields", *[_POS[n] for n in needed],
+        F.split(F.col("text"), ",", -1).alias("_fields"),
+    )
+    fld = {n: f"_f{i}" for i, n in enumerate(needed)}
+    fields = split.select(
+        "feed_file", "line_no", "header_ok",
+        (F.size("_fields") == F.col("n_fields")).alias("_count_ok"),
+        *[F.when(F.col(_POS[n]) > 0, F.get(F.col("_fields"), F.col(_POS[n]) - 1)).alias(fld[n]) for n in needed],
+    )
+    dated = fields.select(
+        "*",
+        *[dmy_date(F.col(fld[c])).alias(f"_d{i}") for i, c in enumerate(DATE_COLUMNS)],
+        F.when(F.col("_count_ok"), ct_verdict(F.col(fld[CT_FIELD]))).alias("ct_code"),
+    )
+    count_ok = F.col("_count_ok")
     fmt_code = F.when(~count_ok, F.lit("bad_field_count"))
     fmt_col = F.when(~count_ok, F.lit(None).cast("string"))
     fmt_val = F.when(~count_ok, F.lit(None).cast("string"))
+    date_of = {c: F.col(f"_d{i}") for i, c in enumerate(DATE_COLUMNS)}
     for c in DATE_COLUMNS:
-        bad = dates[c].isNull()
+        bad = date_of[c].isNull()
         fmt_code = fmt_code.when(bad, F.lit("bad_date"))
         fmt_col = fmt_col.when(bad, F.lit(c))
-        fmt_val = fmt_val.when(bad, field(c))
-    ct_raw = field(CT_FIELD)
-    verdict = F.when(count_ok, ct_verdict(ct_raw))
-    valid_ct = count_ok & verdict.isNull()
-
+        fmt_val = fmt_val.when(bad, F.col(fld[c]))
+    valid_ct = count_ok & F.col("ct_code").isNull()
     projected = []
     for name, out in REPORT_TEXT_COLUMNS:
-        projected.append((dates[name] if out in _DATE_OUTPUTS else field(name)).alias(out))
+        projected.append((date_of[name] if out in _DATE_OUTPUTS else F.col(fld[name])).alias(out))
     for key, out in CT_KEYS:
-        projected.append(F.when(valid_ct, ct_value(ct_raw, key)).alias(out))
-    return j.select(
+        projected.append(F.when(valid_ct, ct_value(F.col(fld[CT_FIELD]), key)).alias(out))
+    return dated.select(
         "feed_file",
         "line_no",
         "header_ok",
         fmt_code.alias("format_code"),
         fmt_col.alias("format_column"),
         fmt_val.alias("format_value"),
-        verdict.alias("ct_code"),
-        ct_raw.alias("ct_raw"),
+        "ct_code",
+        F.col(fld[CT_FIELD]).alias("ct_raw"),
         *projected,
     )
 

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from sanitas.operators.components import connected_components, star_links
 from sanitas.operators.constraints import Constraint, run_constraints
-from sanitas.operators.profile import approx_distinct_profile_frame, column_summary
+from sanitas.operators.profile import approx_distinct, approx_distinct_profile_frame, column_summary
 from sanitas.operators.ranking import global_top_with_ties
 from sanitas.operators.sequence import previous_in_group
 from sanitas.operators.versions import latest_versions
@@ -491,9 +491,9 @@ def approx_distinct_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx_distinct_profile_frame(spark, read_extracts(spark, data_dir))
 
 
-# Sketch precision for distinct people per month: 2^15 registers, so a 3%
-# error is over five standard deviations.
-MONTHLY_RSD = 0.007
+# Sketch size for distinct people per month: 2^16 registers give about 0.4%
+# relative error, so a 3% bound is over seven standard errors.
+MONTHLY_LG_K = 16
 MONTHLY_EXACT_BELOW = 700
 
 
@@ -510,7 +510,7 @@ def approx_monthly_people(spark: SparkSession, data_dir: str) -> DataFrame:
     episodes = rows.select(*groups, "vaccination_id").distinct().groupBy(*groups).agg(
         F.count(F.lit(1)).alias("episodes")
     )
-    sketch = rows.groupBy(*groups).agg(F.approx_count_distinct("person_id", MONTHLY_RSD).alias("approx_people"))
+    sketch = rows.groupBy(*groups).agg(approx_distinct("person_id", MONTHLY_LG_K).alias("approx_people"))
     small = broadcast_if_small(sketch.where(F.col("approx_people") < MONTHLY_EXACT_BELOW).select(*groups))
     exact = (
         rows.join(small, groups).select(*groups, "person_id").distinct()

@@ -68,3 +68,16 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
 def table_path(base_dir: str, name: str) -> str:
     """Path of table ``name`` stored as ``NAME.parquet`` under ``base_dir``."""
     return os.path.join(base_dir, f"{name}.parquet")
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a frame held in fewer partitions than the cluster has cores over all cores.
+
+    Used before CPU-heavy row-wise work: a small input stored as one file or
+    row group is otherwise parsed by a single task.  A large input already has
+    at least one partition per core and is returned unchanged, with no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
