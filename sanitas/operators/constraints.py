@@ -81,34 +81,69 @@ class Constraint:
     parent_columns: tuple[str, ...] = ()
 
 
+def _key_counts(df: DataFrame, key_cols, null_cols) -> DataFrame:
+    """Rows per key value, with per-column null counts carried along."""
+    return df.groupBy(*key_cols).agg(
+        F.count(F.lit(1)).alias("_n"),
+        *[F.count_if(F.col(c).isNull()).alias(f"_z_{c}") for c in null_cols],
+    )
+
+
 def run_constraints(tables: dict[str, DataFrame], constraints: list[Constraint]) -> DataFrame:
     """Evaluate every constraint and stack ``(table_name, constraint_name, n_violations)``.
 
-    Not-null checks of one table share one aggregate pass; key and reference
-    checks each reduce their table to key counts first.
+    A table with a primary key is grouped on that key once; its key check,
+    its not-null checks and every reference check whose columns lie inside
+    the key are all read off that one grouped table, and a parent's key
+    values come from the parent's grouped table.  Spark reuses each grouping
+    shuffle wherever it appears in the stacked plan, so every table is
+    scanned and shuffled about once however many rules it has.
     """
-    parts: list[DataFrame] = []
     by_table: dict[str, list[Constraint]] = {}
     for c in constraints:
-        if c.kind == "nn":
-            by_table.setdefault(c.table, []).append(c)
-    for table, checks in by_table.items():
-        counts = null_counts(tables[table], [c.columns[0] for c in checks])
-        names = {c.columns[0]: c.name for c in checks}
-        mapping = F.create_map(*[x for col, nm in names.items() for x in (F.lit(col), F.lit(nm))])
-        parts.append(
-            counts.select(
-                F.lit(table).alias("table_name"),
-                mapping[F.col("column")].alias("constraint_name"),
-                F.col("n_violations").cast("bigint").alias("n_violations"),
-            )
-        )
-    for c in constraints:
-        if c.kind == "pk":
-            agg = key_violations(tables[c.table], c.columns)
-        elif c.kind == "fk":
-            agg = reference_violations(tables[c.table], c.columns, tables[c.parent], c.parent_columns)
+        by_table.setdefault(c.table, []).append(c)
+    pks = {t: next((c for c in cs if c.kind == "pk"), None) for t, cs in by_table.items()}
+    counted: dict[str, DataFrame] = {}
+    for t, pk in pks.items():
+        if pk is not None:
+            nulls = [c.columns[0] for c in by_table[t] if c.kind == "nn"]
+            counted[t] = _key_counts(tables[t], pk.columns, nulls)
+
+    def parent_keys(parent: str, parent_cols, as_cols) -> DataFrame:
+        pk = pks.get(parent)
+        if pk is not None and list(pk.columns) == list(parent_cols):
+            src = counted[parent]
+        else:
+            src = tables[parent]
+        return src.select(*[F.col(p).alias(c) for p, c in zip(parent_cols, as_cols)]).distinct()
+
+    parts: list[DataFrame] = []
+    for t, cs in by_table.items():
+        pk = pks[t]
+        nn = [c for c in cs if c.kind == "nn"]
+        if pk is not None:
+            g = counted[t]
+            bad_key = _any_null(pk.columns) | (F.col("_n") > 1)
+            aggs = [F.coalesce(F.sum(F.when(bad_key, F.col("_n"))), F.lit(0)).alias("_pk")]
+            aggs += [F.coalesce(F.sum(f"_z_{c.columns[0]}"), F.lit(0)).alias(f"_nn{i}") for i, c in enumerate(nn)]
+            row = g.agg(*aggs)
+            rules = [(pk.name, "_pk")] + [(c.name, f"_nn{i}") for i, c in enumerate(nn)]
         else:
-            continue
-        parts.append(agg.select(F.lit(c.table).alias("table_name"), F.lit(c.name).alias("constraint_name"), "n_violations"))
+            row = tables[t].agg(*[F.count_if(F.col(c.columns[0]).isNull()).alias(f"_nn{i}") for i, c in enumerate(nn)])
+            rules = [(c.name, f"_nn{i}") for i, c in enumerate(nn)]
+        if rules:
+            stack = ", ".join(f"'{name}', {col}" for name, col in rules)
+            parts.append(row.selectExpr(f"stack({len(rules)}, {stack}) as (constraint_name, n_violations)").select(
+                F.lit(t).alias("table_name"), "constraint_name", F.col("n_violations").cast("bigint")))
+        for c in cs:
+            if c.kind != "fk":
+                continue
+            cols = list(c.columns)
+            if pk is not None and set(cols) <= set(pk.columns):
+                keys = counted[t].where(_all_set(cols)).groupBy(*cols).agg(F.sum("_n").alias("n_rows"))
+            else:
+                keys = tables[t].where(_all_set(cols)).groupBy(*cols).agg(F.count(F.lit(1)).alias("n_rows"))
+            orphans = keys.join(parent_keys(c.parent, c.parent_columns, cols), on=cols, how="left_anti")
+            parts.append(orphans.agg(F.coalesce(F.sum("n_rows"), F.lit(0)).cast("bigint").alias("n_violations")).select(
+                F.lit(t).alias("table_name"), F.lit(c.name).alias("constraint_name"), "n_violations"))
     return reduce(DataFrame.unionByName, parts)
