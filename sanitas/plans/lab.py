@@ -39,6 +39,7 @@ from sanitas.functions.lab_fields import (
 from sanitas.operators.ranking import positions
 from sanitas.session import broadcast_if_small, run_folder, spread
 from sanitas.sources.tables import read_table
+from sanitas.sources.text_lines import number_scanned_lines, scan_with_ids
 
 REPORT_COLUMNS = [out for _, out in REPORT_TEXT_COLUMNS] + [out for _, out in CT_KEYS]
 _DATE_OUTPUTS = {"dob", "collection_date", "testDate"}
@@ -305,8 +306,19 @@ def ct_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return _feed(spark, data_dir).ct_values()
 
 
+def read_report_csv(spark: SparkSession, out_dir: str) -> DataFrame:
+    """``(feed_file, line_no, text)`` read back from written reports, line ends removed."""
+    written = spark.read.option("lineSep", "\n").text(out_dir)
+    scan = scan_with_ids(written, "feed_file", F.col("feed_file"))
+    numbered = number_scanned_lines(scan)
+    return numbered.select("feed_file", "line_no", F.regexp_replace("line", "\r$", "").alias("text"))
+
+
 def lab_report_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _feed(spark, data_dir).report_csv_lines()
+    """Write each accepted file's report as CSV, then return the written text line by line."""
+    out = f"{run_folder(spark, 'lab-csv')}/reports"
+    write_report_csv(_feed(spark, data_dir).report_csv_lines(), out)
+    return read_report_csv(spark, out)
 
 
 def results_all(feed: LabFeed) -> DataFrame:

@@ -17,11 +17,14 @@ from pyspark.sql import functions as F
 from sanitas.session import broadcast_if_small
 
 
-def scan_with_ids(lines: DataFrame, name_col: str = "feed_file") -> DataFrame:
-    """Tag each row of a text scan with its file, split start and scan id."""
+def scan_with_ids(lines: DataFrame, name_col: str = "feed_file", name=None) -> DataFrame:
+    """Tag each row of a text scan with its file, split start and scan id.
+
+    The file is named by ``name`` (a column expression), by default the file's own name.
+    """
     return lines.select(
         F.col("_metadata.file_path").alias("_path"),
-        F.col("_metadata.file_name").alias(name_col),
+        (F.col("_metadata.file_name") if name is None else name).alias(name_col),
         F.col("_metadata.file_block_start").alias("_start"),
         F.monotonically_increasing_id().alias("_id"),
         F.col("value").alias("line"),

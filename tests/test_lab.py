@@ -190,3 +190,9 @@ def test_quantiles_within_rank_bounds(spark, sf_mid):
             below = sum(1 for x in vals if x < v) / len(vals)
             at_or_below = sum(1 for x in vals if x <= v) / len(vals)
             assert below <= q + 0.01 and at_or_below >= q - 0.01
+
+
+def test_written_csv_reads_back_as_lines(spark, sf_mid):
+    direct = lab.LabFeed(spark.read.parquet(f"{sf_mid}/lab_lines.parquet")).report_csv_lines()
+    written = lab.lab_report_csv(spark, sf_mid)
+    assert written.exceptAll(direct).count() == 0 and direct.exceptAll(written).count() == 0
