@@ -390,3 +390,43 @@ def ct_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("_q")[0].cast("bigint").alias("p50"),
         F.col("_q")[1].cast("bigint").alias("p90"),
     )
+
+
+def error_summary(feed: LabFeed) -> DataFrame:
+    """Per file, verdict kind and code: faulty lines, first and last line, and the first offending value.
+
+    Ungated: format and Ct verdicts of every line are both counted, so a
+    rejected file's hidden Ct errors show up next to its format errors.
+    """
+    ok_files = feed.verdicts.where("header_ok").select("feed_file")
+    lines = feed.classified.join(ok_files, "feed_file", "left_semi")
+    fmt = lines.where(F.col("format_code").isNotNull()).select(
+        "feed_file", F.lit("format").alias("kind"), F.col("format_code").alias("code"), "line_no",
+        F.col("format_column").alias("column"), F.col("format_value").alias("value"),
+    )
+    ct = lines.where(F.col("ct_code").isNotNull()).select(
+        "feed_file", F.lit("ct").alias("kind"), F.col("ct_code").alias("code"), "line_no",
+        F.lit(CT_FIELD).alias("column"), F.col("ct_raw").alias("value"),
+    )
+    missing = feed.verdicts.where(~F.col("header_ok")).select(
+        "feed_file", F.lit("format").alias("kind"), F.lit("missing_column").alias("code"),
+        F.lit(1).cast("bigint").alias("line_no"), F.col("missing_column").alias("column"),
+        F.lit(None).cast("string").alias("value"),
+    )
+    first = F.min_by(F.struct("column", "value"), "line_no")
+    return (
+        reduce(DataFrame.unionByName, [fmt, ct, missing])
+        .groupBy("feed_file", "kind", "code")
+        .agg(
+            F.count(F.lit(1)).alias("lines"),
+            F.min("line_no").alias("first_line_no"),
+            F.max("line_no").alias("last_line_no"),
+            first.alias("_first"),
+        )
+        .select("feed_file", "kind", "code", "lines", "first_line_no", "last_line_no",
+                F.col("_first.column").alias("first_column"), F.col("_first.value").alias("first_value"))
+    )
+
+
+def lab_error_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return error_summary(_feed(spark, data_dir))

@@ -563,3 +563,25 @@ def register_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     return reduce(DataFrame.unionByName, parts)
 
+
+
+def extract_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per dated extract table and extract date: rows, distinct keys, keys new in it and keys re-sent.
+
+    A key is new in the extract where it first appears and re-sent in every
+    later extract that carries it again.  Watching these per day shows late
+    and repeated deliveries before they reach the current tables.
+    """
+    parts = []
+    for name, df in read_extracts(spark, data_dir, ["person", "episode", "status"]).items():
+        key = SPECS[name].primary_key[0]
+        per_key = df.groupBy("extract_date", key).agg(F.count(F.lit(1)).alias("_rows"))
+        first = per_key.groupBy(key).agg(F.min("extract_date").alias("_first"))
+        j = per_key.join(first, key)
+        parts.append(j.groupBy("extract_date").agg(
+            F.sum("_rows").cast("bigint").alias("rows"),
+            F.count(F.lit(1)).alias("keys"),
+            F.count_if(F.col("extract_date") == F.col("_first")).alias("new_keys"),
+            F.count_if(F.col("extract_date") > F.col("_first")).alias("resent_keys"),
+        ).select(F.lit(name).alias("table_name"), "*"))
+    return reduce(DataFrame.unionByName, parts)

@@ -19,6 +19,7 @@ SQL_CHECKED = [
     "lab_tests_by_day",
     "lab_turnaround",
     "shared_case_numbers",
+    "lab_error_summary",
 ]
 
 

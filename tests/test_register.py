@@ -32,6 +32,7 @@ SQL_CHECKED = [
     "episode_lateness",
     "register_audit",
     "register_key_conflicts",
+    "extract_volumes",
 ]
 
 
