@@ -15,13 +15,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sanitas.operators.versions import latest_versions
 from sanitas.plans.register import EPISODE
-from sanitas.streaming.sinks import read_batches, write_batch
+from sanitas.streaming.sinks import read_batches, start_with_partitions, write_batch
 
 
 class _UpdateStream:
     def __init__(self, spark: SparkSession, input_dir: str, output_dir: str, checkpoint_dir: str,
-                 max_files_per_trigger: int | None = None):
+                 max_files_per_trigger: int | None = None, state_partitions: int | None = None):
         self.spark = spark
+        self.state_partitions = state_partitions
         self.input_dir = input_dir
         self.output_dir = output_dir
         self.checkpoint_dir = checkpoint_dir
@@ -38,13 +39,13 @@ class _UpdateStream:
 
     def start(self, trigger: dict | None = None) -> StreamingQuery:
         updates = self._updates(self._source())
-        return (
+        writer = (
             updates.writeStream.outputMode("update")
             .foreachBatch(lambda df, batch_id: write_batch(df, self.output_dir, batch_id))
             .option("checkpointLocation", self.checkpoint_dir)
             .trigger(**(trigger or {"availableNow": True}))
-            .start()
         )
+        return start_with_partitions(self.spark, self.state_partitions, writer.start)
 
     def run_available(self) -> None:
         self.start({"availableNow": True}).awaitTermination()

@@ -28,8 +28,9 @@ ERROR_DDL = "feed_file string, line_no bigint, stage int, column string, value s
 
 class LabFeedStream:
     def __init__(self, spark: SparkSession, input_dir: str, output_dir: str, checkpoint_dir: str,
-                 max_files_per_trigger: int | None = None):
+                 max_files_per_trigger: int | None = None, batch_partitions: int | None = None):
         self.spark = spark
+        self.batch_partitions = batch_partitions
         self.input_dir = input_dir
         self.reports_dir = f"{output_dir}/reports"
         self.errors_dir = f"{output_dir}/errors"
@@ -49,6 +50,9 @@ class LabFeedStream:
         )
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
+        if self.batch_partitions:
+            # The batch runs in the query's own session, so this does not leak to the caller.
+            batch.sparkSession.conf.set("spark.sql.shuffle.partitions", str(self.batch_partitions))
         scan = batch.withColumn("_id", F.monotonically_increasing_id())
         feed = LabFeed(number_scanned_lines(scan))
         try:

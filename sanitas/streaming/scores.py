@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sanitas.session import broadcast_if_small
-from sanitas.streaming.sinks import read_batches, write_batch
+from sanitas.streaming.sinks import read_batches, start_with_partitions, write_batch
 
 TEXT_DDL = "surveyResponseId bigint, questionId bigint, response string"
 BINARY_DDL = "surveyResponseId bigint, questionId bigint, response boolean"
@@ -22,8 +22,9 @@ CHOICE_DDL = "surveyResponseId bigint, response bigint"
 
 class ScoreStream:
     def __init__(self, spark: SparkSession, questions: DataFrame, input_dirs: dict[str, str], output_dir: str,
-                 checkpoint_dir: str, max_files_per_trigger: int | None = None):
+                 checkpoint_dir: str, max_files_per_trigger: int | None = None, state_partitions: int | None = None):
         self.spark = spark
+        self.state_partitions = state_partitions
         self.questions = questions
         self.input_dirs = input_dirs
         self.output_dir = output_dir
@@ -58,13 +59,13 @@ class ScoreStream:
     def start(self, trigger: dict | None = None) -> StreamingQuery:
         totals = self._marks().groupBy("surveyResponseId").agg(
             F.count(F.lit(1)).alias("numQuestions"), F.sum("c").cast("bigint").alias("numCorrect"))
-        return (
+        writer = (
             totals.writeStream.outputMode("update")
             .foreachBatch(lambda df, batch_id: write_batch(df, self.output_dir, batch_id))
             .option("checkpointLocation", self.checkpoint_dir)
             .trigger(**(trigger or {"availableNow": True}))
-            .start()
         )
+        return start_with_partitions(self.spark, self.state_partitions, writer.start)
 
     def run_available(self) -> None:
         self.start({"availableNow": True}).awaitTermination()

@@ -28,3 +28,21 @@ def read_batches(spark, path: str, ddl: str) -> DataFrame:
         return spark.read.schema(f"{ddl}, batch_id bigint").parquet(path)
     except Exception:
         return spark.createDataFrame([], f"{ddl}, batch_id bigint")
+
+
+def start_with_partitions(spark, state_partitions: int | None, start):
+    """Call ``start()`` with ``spark.sql.shuffle.partitions`` set to ``state_partitions``.
+
+    A stateful query fixes its number of state partitions from this setting
+    when it first starts, and keeps it in the checkpoint for every restart.
+    The session's own setting is restored afterwards.
+    """
+    if state_partitions is None:
+        return start()
+    key = "spark.sql.shuffle.partitions"
+    old = spark.conf.get(key)
+    spark.conf.set(key, str(state_partitions))
+    try:
+        return start()
+    finally:
+        spark.conf.set(key, old)
