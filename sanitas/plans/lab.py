@@ -21,6 +21,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -147,18 +148,26 @@ def file_verdicts(layouts: DataFrame, classified: DataFrame) -> DataFrame:
 
 
 class LabFeed:
-    """The parsed feed: layouts, classified lines and the per-file gate, computed once."""
+    """The parsed feed: layouts, classified lines and the per-file gate, computed once.
 
-    def __init__(self, lines: DataFrame):
+    With ``persist`` the classified lines are kept (memory, spilling to disk)
+    so that the gate and every output share one parse of the raw lines;
+    :meth:`close` releases them.  A lost block is recomputed from the scan.
+    """
+
+    def __init__(self, lines: DataFrame, persist: bool = False):
         self.lines = lines
         self.layouts = file_layouts(lines)
         self.classified = classify(lines, self.layouts)
+        if persist:
+            self.classified = self.classified.persist(StorageLevel.MEMORY_AND_DISK)
         # The gate: one small row per file, materialised once and shared by every output.
         self.verdicts = broadcast_if_small(file_verdicts(self.layouts, self.classified))
 
     def close(self) -> None:
-        """Release the cached per-file verdicts."""
+        """Release the cached per-file verdicts and any persisted lines."""
         self.verdicts.unpersist()
+        self.classified.unpersist()
 
     def accepted_lines(self) -> DataFrame:
         gate = self.verdicts.where("accepted").select("feed_file")
@@ -228,9 +237,12 @@ class LabFeed:
             F.when(F.col("accepted"), F.coalesce("_rows", F.lit(0))).otherwise(0).cast("bigint").alias("report_rows"),
         )
 
-    def report_csv_lines(self) -> DataFrame:
-        """``(feed_file, line_no, text)``: the CSV text of each accepted file's report, header first."""
-        ordered = self.report_ordered()
+    def report_csv_lines(self, ordered: DataFrame | None = None) -> DataFrame:
+        """``(feed_file, line_no, text)``: the CSV text of each accepted file's report, header first.
+
+        ``ordered`` is the ordered report, if already computed or stored.
+        """
+        ordered = self.report_ordered() if ordered is None else ordered
         fields = []
         for c in REPORT_COLUMNS:
             v = F.col(c)
@@ -262,15 +274,26 @@ def write_report_csv(csv_lines: DataFrame, out_dir: str) -> None:
     )
 
 
-def run_lab_report(lines: DataFrame, out_dir: str) -> LabFeed:
-    """The whole job: gate every file, write accepted reports as CSV and the gated errors as Parquet.
+def run_lab_report(lines: DataFrame, out_dir: str) -> DataFrame:
+    """The whole job: gate every file and write its outputs under ``out_dir``.
+
+    * ``report/``: the ordered report of accepted files (Parquet);
+    * ``reports/feed_file=NAME/``: one CSV per accepted file, made from that table;
+    * ``errors/``: the gated errors of rejected files (Parquet).
 
-    Nothing is written for a rejected file except its errors.
+    Nothing is written for a rejected file except its errors.  The raw lines
+    are parsed once.  Returns the report rows read back from ``report/``.
     """
-    feed = LabFeed(lines)
-    write_report_csv(feed.report_csv_lines(), f"{out_dir}/reports")
-    feed.gated_errors().write.mode("overwrite").parquet(f"{out_dir}/errors")
-    return feed
+    spark = lines.sparkSession
+    feed = LabFeed(lines, persist=True)
+    try:
+        feed.report_ordered().write.mode("overwrite").parquet(f"{out_dir}/report")
+        ordered = spark.read.parquet(f"{out_dir}/report")
+        write_report_csv(feed.report_csv_lines(ordered), f"{out_dir}/reports")
+        feed.gated_errors().write.mode("overwrite").parquet(f"{out_dir}/errors")
+    finally:
+        feed.close()
+    return spark.read.parquet(f"{out_dir}/report").select("feed_file", *REPORT_COLUMNS)
 
 
 # ---------------------------------------------------------------- queries
@@ -283,7 +306,7 @@ def _feed(spark: SparkSession, data_dir: str) -> LabFeed:
 def lab_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the feed job (CSV reports and error list written to a fresh folder); return the report rows."""
     lines = read_table(spark, data_dir, "lab_lines")
-    return run_lab_report(lines, run_folder(spark, "lab")).report()
+    return run_lab_report(lines, run_folder(spark, "lab"))
 
 
 def lab_report_errors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -54,7 +54,7 @@ class LabFeedStream:
             # The batch runs in the query's own session, so this does not leak to the caller.
             batch.sparkSession.conf.set("spark.sql.shuffle.partitions", str(self.batch_partitions))
         scan = batch.withColumn("_id", F.monotonically_increasing_id())
-        feed = LabFeed(number_scanned_lines(scan))
+        feed = LabFeed(number_scanned_lines(scan), persist=True)
         try:
             write_batch(feed.report(), self.reports_dir, batch_id)
             write_batch(feed.gated_errors(), self.errors_dir, batch_id)
