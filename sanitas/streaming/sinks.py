@@ -30,19 +30,32 @@ def read_batches(spark, path: str, ddl: str) -> DataFrame:
         return spark.createDataFrame([], f"{ddl}, batch_id bigint")
 
 
-def start_with_partitions(spark, state_partitions: int | None, start):
-    """Call ``start()`` with ``spark.sql.shuffle.partitions`` set to ``state_partitions``.
+# Keeps stream state in RocksDB on executor disks, with incremental checkpoints,
+# so state as large as a whole current table does not have to fit in memory.
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-    A stateful query fixes its number of state partitions from this setting
-    when it first starts, and keeps it in the checkpoint for every restart.
-    The session's own setting is restored afterwards.
+
+def start_with_partitions(spark, state_partitions: int | None, start, state_store: str | None = ROCKSDB_STATE_STORE):
+    """Call ``start()`` with the state layout a stateful query is created with.
+
+    A stateful query fixes its number of state partitions (from
+    ``spark.sql.shuffle.partitions``) and its state store when it first
+    starts, and keeps both in the checkpoint for every restart.  The
+    session's own settings are restored afterwards.
     """
-    if state_partitions is None:
-        return start()
-    key = "spark.sql.shuffle.partitions"
-    old = spark.conf.get(key)
-    spark.conf.set(key, str(state_partitions))
+    settings = {}
+    if state_partitions is not None:
+        settings["spark.sql.shuffle.partitions"] = str(state_partitions)
+    if state_store is not None:
+        settings["spark.sql.streaming.stateStore.providerClass"] = state_store
+    old = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
     try:
         return start()
     finally:
-        spark.conf.set(key, old)
+        for k, v in old.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
