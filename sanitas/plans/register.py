@@ -267,51 +267,95 @@ class DeltaLoader:
 class VersionedTable:
     """A current-version table maintained by merging extracts one at a time.
 
-    Every merge writes a complete new snapshot folder ``v=N`` and then records
-    the merged extract date in ``_merged``; readers take the highest snapshot
-    that has a record, so an interrupted merge is invisible and a rerun starts
-    at the first extract not yet merged.  Merging an extract again leaves the
-    table unchanged because the merge keeps the per-key maximum version.
+    Merging is log-structured, so a day's merge costs the size of that day's
+    extract, not of the whole table:
+
+    * ``merge`` writes the extract to ``log/extract_date=D`` (replacing only
+      that partition, so re-applying an extract changes nothing) and then
+      records ``D`` with the next merge number in ``_merged``; a rerun
+      resumes at the first extract not yet recorded;
+    * ``table`` reduces the newest base snapshot together with the log
+      partitions merged after it (partition pruning skips the rest), so an
+      older extract merged late is still included;
+    * ``compact`` writes that reduction as a new base ``base/v=N`` and records
+      the last merge number it covers, so reads stay short.
+
+    The per-key maximum version is associative, commutative and idempotent,
+    so any order of merges and compactions gives the same table.
     """
 
-    def __init__(self, spark: SparkSession, table_dir: str, spec: TableSpec):
+    def __init__(self, spark: SparkSession, table_dir: str, spec: TableSpec, compact_every: int = 30):
         self.spark = spark
         self.dir = table_dir.rstrip("/")
         self.spec = spec
         self.key = spec.primary_key[0]
+        self.compact_every = compact_every
 
-    def _log(self) -> list:
+    def _read_log(self, name: str, ddl: str) -> list:
         try:
-            rows = self.spark.read.schema("version int, extract_date date").parquet(f"{self.dir}/_merged").collect()
+            return self.spark.read.schema(ddl).parquet(f"{self.dir}/{name}").collect()
         except Exception:
             return []
-        return sorted((r.version, r.extract_date) for r in rows)
+
+    def _merges(self) -> list:
+        return sorted((r.seq, r.extract_date) for r in self._read_log("_merged", "seq bigint, extract_date date"))
 
     def merged_dates(self) -> set:
-        return {d for _, d in self._log()}
+        return {d for _, d in self._merges()}
+
+    def _base(self):
+        bases = sorted((r.version, r.seq) for r in self._read_log("_bases", "version int, seq bigint"))
+        return bases[-1] if bases else (0, 0)
 
     def table(self) -> DataFrame:
-        log = self._log()
-        if not log:
-            return self.spark.createDataFrame([], self.spec.ddl)
-        version = log[-1][0]
-        return self.spark.read.schema(self.spec.ddl).parquet(f"{self.dir}/v={version}").select(*self.spec.column_names)
+        version, covered = self._base()
+        empty = self.spark.createDataFrame([], self.spec.ddl)
+        parts = [empty]
+        if version:
+            parts.append(self.spark.read.schema(self.spec.ddl).parquet(f"{self.dir}/base/v={version}"))
+        newer = sorted({d for seq, d in self._merges() if seq > covered})
+        if newer:
+            log = self.spark.read.schema(self.spec.ddl).parquet(f"{self.dir}/log").select(*self.spec.column_names)
+            parts.append(log.where(F.col("extract_date").isin(newer)))
+        rows = reduce(DataFrame.unionByName, [p.select(*self.spec.column_names) for p in parts])
+        return latest_versions(rows, self.key)
 
     def merge(self, extract: DataFrame, extract_date) -> None:
-        log = self._log()
-        version = (log[-1][0] + 1) if log else 1
-        merged = latest_versions(self.table().unionByName(typed_select(extract, self.spec)), self.key)
-        merged.write.mode("overwrite").parquet(f"{self.dir}/v={version}")
-        self.spark.createDataFrame([(version, extract_date)], "version int, extract_date date").write.mode(
+        rows = typed_select(extract, self.spec).where(F.col("extract_date") == F.lit(extract_date))
+        (
+            rows.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("extract_date")
+            .parquet(f"{self.dir}/log")
+        )
+        merges = self._merges()
+        seq = (merges[-1][0] + 1) if merges else 1
+        self.spark.createDataFrame([(seq, extract_date)], "seq bigint, extract_date date").write.mode(
             "append"
         ).parquet(f"{self.dir}/_merged")
 
+    def compact(self) -> None:
+        merges = self._merges()
+        version, covered = self._base()
+        if not merges or merges[-1][0] <= covered:
+            return
+        self.table().write.mode("overwrite").parquet(f"{self.dir}/base/v={version + 1}")
+        self.spark.createDataFrame([(version + 1, merges[-1][0])], "version int, seq bigint").write.mode(
+            "append"
+        ).parquet(f"{self.dir}/_bases")
+
     def run(self, extracts: DataFrame) -> None:
+        """Merge every extract date not merged yet, in order, compacting every ``compact_every`` merges."""
         dates = [r[0] for r in extracts.select("extract_date").distinct().orderBy("extract_date").collect()]
         done = self.merged_dates()
+        merged_now = 0
         for d in dates:
-            if d not in done:
-                self.merge(extracts.where(F.col("extract_date") == F.lit(d)), d)
+            if d in done:
+                continue
+            self.merge(extracts, d)
+            merged_now += 1
+            if merged_now % self.compact_every == 0:
+                self.compact()
 
 
 # ---------------------------------------------------------------- reports

@@ -84,13 +84,21 @@ def test_incremental_merges_equal_all_at_once(spark, sf_small, scratch):
     episodes = spark.read.parquet(f"{sf_small}/air_episode.parquet")
     dates = [r[0] for r in episodes.select("extract_date").distinct().orderBy("extract_date").limit(40).collect()]
     part = episodes.where(F.col("extract_date").isin(dates))
-    table = register.VersionedTable(spark, f"{scratch}/ep", register.EPISODE)
+    table = register.VersionedTable(spark, f"{scratch}/ep", register.EPISODE, compact_every=7)
     table.run(part.where(F.col("extract_date") <= F.lit(dates[20])))
     table.run(part)  # resumes at the first extract not yet merged
     table.merge(part.where(F.col("extract_date") == F.lit(dates[5])), dates[5])  # re-applying changes nothing
+    table.compact()
     expected = register.current(part, "episode")
     got = table.table()
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+    # An older extract arriving after a compaction still counts.
+    older = dates[0] - dt.timedelta(days=1)
+    late = part.limit(3).withColumn("extract_date", F.lit(older)).withColumn("site", F.lit("late"))
+    table.merge(late, older)
+    expected = register.current(part.unionByName(late), "episode")
+    got = table.table()
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
 
 
 def test_delta_loader_matches_final_state(spark, sf_small, scratch):
