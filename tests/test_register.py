@@ -229,3 +229,18 @@ def test_upsert_rule_on_made_up_rows(spark):
     df = spark.createDataFrame(rows, register.EPISODE.ddl)
     got = {r.vaccination_id: r.site for r in register.current(df, "episode").collect()}
     assert got == {1: "B", 2: "a"}
+
+
+@pytest.mark.parametrize("name", ["person", "status"])
+def test_incremental_merges_for_every_dated_table(spark, sf_small, scratch, name):
+    spec = register.SPECS[name]
+    rows = spark.read.parquet(f"{sf_small}/{spec.source}.parquet")
+    dates = [r[0] for r in rows.select("extract_date").distinct().orderBy("extract_date").limit(12).collect()]
+    part = rows.where(F.col("extract_date").isin(dates))
+    table = register.VersionedTable(spark, f"{scratch}/{name}", spec, compact_every=5)
+    table.run(part.where(F.col("extract_date") <= F.lit(dates[6])))
+    table.run(part)
+    table.merge(part, dates[3])
+    expected = register.current(part, name)
+    got = table.table()
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
