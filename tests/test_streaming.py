@@ -82,3 +82,44 @@ def test_episode_streams_keep_newest_and_count_late_rows(spark, scratch):
     assert {r.vaccination_id: r.site for r in got.collect()}[1] == "A2"
     per_day = {r.vaccination_date: r.episodes for r in counts.table().collect()}
     assert per_day == {d(2022, 1, 1): 2, d(2021, 12, 1): 1}
+
+
+def test_score_stream_counts_a_replayed_answer_once(spark, scratch):
+    from sanitas.plans.survey import model_from_tables, score_totals_of
+    from sanitas.streaming.scores import BINARY_DDL, CHOICE_DDL, TEXT_DDL, ScoreStream
+
+    # Made-up keys and answers: a text, a yes/no and a choice question.
+    questions = spark.createDataFrame(
+        [(10, 1, "colour?", "blue", None, None), (11, 1, "yes?", None, True, None), (12, 1, "pick", None, None, 32)],
+        "id bigint, surveyId bigint, questionText string, freeFormAnswer string, binaryAnswer boolean, correctOptionId bigint",
+    )
+    waves = [
+        {"text": [(1, 10, "blue"), (2, 10, "Blue")], "binary": [(1, 11, True)], "choice": [(1, 32)]},
+        {"text": [(3, 10, "blue ")], "binary": [(2, 11, False), (3, 11, True)], "choice": [(2, 31), (2, 32)]},
+    ]
+    ddls = {"text": TEXT_DDL, "binary": BINARY_DDL, "choice": CHOICE_DDL}
+    dirs = {k: os.path.join(scratch, "in", k) for k in ddls}
+    job = ScoreStream(spark, questions, dirs, os.path.join(scratch, "out"), os.path.join(scratch, "ckpt"), state_partitions=4)
+    for i, wave in enumerate(waves):
+        for kind, rows in wave.items():
+            spark.createDataFrame(rows, ddls[kind]).coalesce(1).write.parquet(os.path.join(scratch, f"stage{i}{kind}"))
+            (part,) = [f for f in os.listdir(os.path.join(scratch, f"stage{i}{kind}")) if f.endswith(".parquet")]
+            os.makedirs(dirs[kind], exist_ok=True)
+            shutil.copy(os.path.join(scratch, f"stage{i}{kind}", part), os.path.join(dirs[kind], f"w{i}.parquet"))
+            if i == 1 and kind == "text":
+                # The first wave's text answers are delivered again under another name.
+                shutil.copy(os.path.join(dirs[kind], "w0.parquet"), os.path.join(dirs[kind], "replay.parquet"))
+        job.run_available()
+    tables = {
+        "question": questions,
+        "text_response": spark.createDataFrame([r for w in waves for r in w["text"]], TEXT_DDL),
+        "binary_response": spark.createDataFrame([r for w in waves for r in w["binary"]], BINARY_DDL),
+        "choice_response": spark.createDataFrame([r for w in waves for r in w["choice"]], CHOICE_DDL),
+        "survey": spark.createDataFrame([(1, "S")], "id bigint, name string"),
+        "choice_option": spark.createDataFrame([], "optionId bigint, questionId bigint, optionText string"),
+        "survey_response": spark.createDataFrame([], "id bigint, surveyId bigint, userName string, userEMail string"),
+    }
+    want = score_totals_of(model_from_tables(tables))
+    got = job.table()
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    assert {r.surveyResponseId: (r.numQuestions, r.numCorrect) for r in got.collect()} == {1: (3, 3), 2: (4, 1), 3: (2, 1)}
