@@ -73,6 +73,7 @@ def positions(
     small table of row counts per (group, block) gives each block's offset
     by a running sum, and rows are numbered within their block only, so no
     task ever holds more than one block of one group, however big the group.
+    Everything is one lazy plan: no action runs before the caller's.
     """
     blk = F.floor(F.col(order_col) / F.lit(block)).cast("bigint")
     tagged = df.withColumn("_blk", blk)
@@ -84,9 +85,11 @@ def positions(
         ),
         F.lit(0),
     )
-    offsets = broadcast_if_small(counts.select(group_col, "_blk", before.alias("_before")))
+    offsets = counts.select(group_col, "_blk", before.alias("_before"))
     inner = Window.partitionBy(group_col, "_blk").orderBy(F.desc(order_col) if descending else F.asc(order_col))
     numbered = tagged.withColumn("_in_block", F.row_number().over(inner))
+    # The rows are already partitioned and sorted by (group, block) for the
+    # window, so this join moves only the small offsets table.
     return numbered.join(offsets, [group_col, "_blk"]).withColumn(
         position_col, (F.col("_before") + F.col("_in_block")).cast("bigint")
     ).drop("_blk", "_before", "_in_block")
