@@ -261,10 +261,12 @@ class LabFeed:
 def write_report_csv(csv_lines: DataFrame, out_dir: str) -> None:
     """Write one CSV file per accepted feed file under ``out_dir/feed_file=NAME/``, CRLF line ends.
 
-    All lines of one report go to one task, since a single file has a single writer.
+    All lines of one report go to one task, since a single file has a single
+    writer.  Range partitioning on the file name keeps that true even though
+    the header lines and the body lines come from two unioned inputs.
     """
     (
-        csv_lines.repartition(F.col("feed_file"))
+        csv_lines.repartitionByRange(F.col("feed_file"))
         .sortWithinPartitions("feed_file", "line_no")
         .select("feed_file", "text")
         .write.mode("overwrite")
