@@ -20,6 +20,7 @@ SQL_CHECKED = [
     "lab_turnaround",
     "shared_case_numbers",
     "lab_error_summary",
+    "lab_report_csv",
 ]
 
 

@@ -98,3 +98,8 @@ def test_equal_partial_rows_survive(spark):
     model = _tiny_model(spark)
     marks = survey.answer_marks_of(model).where("surveyResponseId = 1").collect()
     assert sorted(m.kind for m in marks) == ["binary", "choice", "free_form"]
+
+
+@pytest.mark.parametrize("name", ["survey_model", "survey_audit"])
+def test_model_and_audit_match_sql(spark, sf_mid, name):
+    assert_same_rows(getattr(survey, name)(spark, sf_mid), reference_sql(name), sf_mid)
