@@ -1,9 +1,11 @@
 """Survey scores maintained as answers stream in.
 
 Each answer stream is de-duplicated on its own key (so an answer delivered
-twice counts once), marked against the answer keys (a static table, joined
-by broadcast), and all marks are summed per response in the state store.
-Totals only grow, so the current score per response is the maximum emitted.
+twice, by a restart or as a re-sent file, counts once), marked against the
+answer keys (a static table, joined by broadcast), and all marks are summed
+per response in the state store.  Totals only grow, so the current score per
+response is the maximum emitted.  An answer is identified by its key: a
+response answers a question, or picks an option, at most once.
 """
 
 from __future__ import annotations
