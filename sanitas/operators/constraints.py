@@ -135,15 +135,32 @@ def run_constraints(tables: dict[str, DataFrame], constraints: list[Constraint])
             stack = ", ".join(f"'{name}', {col}" for name, col in rules)
             parts.append(row.selectExpr(f"stack({len(rules)}, {stack}) as (constraint_name, n_violations)").select(
                 F.lit(t).alias("table_name"), "constraint_name", F.col("n_violations").cast("bigint")))
-        for c in cs:
-            if c.kind != "fk":
-                continue
+    # Reference checks: the key counts of every child referring to the same
+    # parent columns are stacked and checked against the parent in one
+    # anti-join, so each parent's keys are shuffled once.
+    by_parent: dict[tuple, list[Constraint]] = {}
+    for c in constraints:
+        if c.kind == "fk":
+            by_parent.setdefault((c.parent, tuple(c.parent_columns)), []).append(c)
+    for (parent, parent_cols), refs in by_parent.items():
+        keys = [f"_k{i}" for i in range(len(parent_cols))]
+        stacked = []
+        for c in refs:
             cols = list(c.columns)
+            pk = pks.get(c.table)
             if pk is not None and set(cols) <= set(pk.columns):
-                keys = counted[t].where(_all_set(cols)).groupBy(*cols).agg(F.sum("_n").alias("n_rows"))
+                counted_keys = counted[c.table].where(_all_set(cols)).groupBy(*cols).agg(F.sum("_n").alias("n_rows"))
             else:
-                keys = tables[t].where(_all_set(cols)).groupBy(*cols).agg(F.count(F.lit(1)).alias("n_rows"))
-            orphans = keys.join(parent_keys(c.parent, c.parent_columns, cols), on=cols, how="left_anti")
-            parts.append(orphans.agg(F.coalesce(F.sum("n_rows"), F.lit(0)).cast("bigint").alias("n_violations")).select(
-                F.lit(t).alias("table_name"), F.lit(c.name).alias("constraint_name"), "n_violations"))
+                counted_keys = (tables[c.table].where(_all_set(cols)).groupBy(*cols)
+                                .agg(F.count(F.lit(1)).alias("n_rows")))
+            stacked.append(counted_keys.select(
+                F.lit(c.name).alias("constraint_name"), *[F.col(a).alias(k) for a, k in zip(cols, keys)],
+                F.col("n_rows").cast("bigint").alias("n_rows"),
+            ))
+        orphans = reduce(DataFrame.unionByName, stacked).join(parent_keys(parent, parent_cols, keys), keys, "left_anti")
+        found = orphans.groupBy("constraint_name").agg(F.sum("n_rows").alias("_v"))
+        names = tables[parent].sparkSession.createDataFrame(
+            [(c.table, c.name) for c in refs], "table_name string, constraint_name string")
+        parts.append(names.join(found, "constraint_name", "left").select(
+            "table_name", "constraint_name", F.coalesce("_v", F.lit(0)).cast("bigint").alias("n_violations")))
     return reduce(DataFrame.unionByName, parts)
