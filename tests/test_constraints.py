@@ -7,7 +7,7 @@ def test_single_checks_on_made_up_rows(spark):
     child = spark.createDataFrame([(10, 1), (11, 3), (12, None), (13, 3)], "cid bigint, pid bigint")
     assert {r.column: r.n_violations for r in null_counts(parent, ["id", "name"]).collect()} == {"id": 1, "name": 1}
     assert key_violations(parent, ["id"]).first().n_violations == 3
-    assert sorted((r.id, r.n_rows) for r in duplicate_keys(parent, ["id"]).collect()) == [(None, 1), (1, 2)]
+    assert {(r.id, r.n_rows) for r in duplicate_keys(parent, ["id"]).collect()} == {(None, 1), (1, 2)}
     assert reference_violations(child, ["pid"], parent, ["id"]).first().n_violations == 2
 
 
