@@ -629,3 +629,33 @@ def extract_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count_if(F.col("extract_date") > F.col("_first")).alias("resent_keys"),
         ).select(F.lit(name).alias("table_name"), "*"))
     return reduce(DataFrame.unionByName, parts)
+
+
+def status_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per vaccination, how its statuses evolved across the extracts as supplied.
+
+    ``first_status`` and ``last_status`` are the statuses of the earliest and
+    latest rows, ordered by extract date, then status id, then status text
+    (nulls first).  ``completed`` says whether any row reads "completed" once
+    case and surrounding spaces are ignored; ``regressed`` whether an extract
+    later than the first completed row still carries a different, non-null
+    status.  One aggregate per vaccination, combined on the map side.
+    """
+    rows = read_table(spark, data_dir, STATUS.source)
+    order = F.struct("extract_date", "status_id", "vaccine_status")
+    done = F.lower(F.trim("vaccine_status")) == "completed"
+    agg = rows.groupBy("vaccination_id").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count_distinct("status_id").alias("n_statuses"),
+        F.min(order).alias("_first"),
+        F.max(order).alias("_last"),
+        F.min(F.when(done, F.col("extract_date"))).alias("_first_done"),
+        F.max(F.when(~done & F.col("vaccine_status").isNotNull(), F.col("extract_date"))).alias("_last_open"),
+    )
+    return agg.select(
+        "vaccination_id", "n_rows", "n_statuses",
+        F.col("_first.vaccine_status").alias("first_status"),
+        F.col("_last.vaccine_status").alias("last_status"),
+        F.col("_first_done").isNotNull().alias("completed"),
+        F.coalesce(F.col("_last_open") > F.col("_first_done"), F.lit(False)).alias("regressed"),
+    )

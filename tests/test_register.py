@@ -33,6 +33,7 @@ SQL_CHECKED = [
     "register_audit",
     "register_key_conflicts",
     "extract_volumes",
+    "status_lifecycle",
 ]
 
 
@@ -244,3 +245,21 @@ def test_incremental_merges_for_every_dated_table(spark, sf_small, scratch, name
     expected = register.current(part, name)
     got = table.table()
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_status_lifecycle_on_made_up_rows(spark, scratch):
+    d = dt.date
+    # Made-up statuses: vaccination 1 completes then regresses; 2 only pending; 3 completes with odd spelling.
+    rows = [
+        (1, 1, "Pending", d(2022, 1, 1), d(2022, 1, 1)), (2, 1, "Completed", d(2022, 1, 2), d(2022, 1, 2)),
+        (3, 1, "Pending", d(2022, 1, 2), d(2022, 1, 5)), (4, 2, "Pending", None, d(2022, 1, 1)),
+        (5, 3, " completed ", d(2022, 1, 3), d(2022, 1, 3)), (5, 3, None, None, d(2022, 1, 4)),
+    ]
+    spark.createDataFrame(rows, register.STATUS.ddl).write.parquet(f"{scratch}/air_status.parquet")
+    got = {r.vaccination_id: (r.n_rows, r.n_statuses, r.first_status, r.last_status, r.completed, r.regressed)
+           for r in register.status_lifecycle(spark, scratch).collect()}
+    assert got == {
+        1: (3, 3, "Pending", "Pending", True, True),
+        2: (1, 1, "Pending", "Pending", False, False),
+        3: (2, 1, " completed ", None, True, False),
+    }
