@@ -93,3 +93,33 @@ def positions(
     return numbered.join(offsets, [group_col, "_blk"]).withColumn(
         position_col, (F.col("_before") + F.col("_in_block")).cast("bigint")
     ).drop("_blk", "_before", "_in_block")
+
+
+def range_positions(
+    df: DataFrame,
+    group_cols: list[str],
+    order_cols: list[str],
+    num_partitions: int | None = None,
+    position_col: str = "position",
+) -> DataFrame:
+    """Number the rows of each group 1, 2, ... in ascending ``order_cols`` (a total order).
+
+    Unlike :func:`positions` this needs no dense ordering values.  Rows are
+    range-partitioned on ``group + order``, so a hot group is cut into several
+    evenly sized partitions; rows are numbered within (partition, group), and
+    each (partition, group) adds the row counts of the same group in earlier
+    partitions.  That count table holds at most one row per partition for any
+    one group, however big the group.
+    """
+    n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, *group_cols, *order_cols).withColumn("_pid", F.spark_partition_id())
+    local = ranged.withColumn(
+        "_rn", F.row_number().over(Window.partitionBy("_pid", *group_cols).orderBy(*order_cols))
+    )
+    counts = ranged.groupBy("_pid", *group_cols).agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy(*group_cols).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_pid", *group_cols, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    joined = local.join(offsets, ["_pid", *group_cols])
+    return joined.withColumn(position_col, (F.col("_before") + F.col("_rn")).cast("bigint")).drop(
+        "_pid", "_rn", "_before"
+    )

@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sanitas.operators.constraints import Constraint, run_constraints
-from sanitas.operators.ranking import top_with_ties
+from sanitas.operators.ranking import range_positions, top_with_ties
+from sanitas.operators.sequence import previous_in_group
 from sanitas.session import broadcast_if_small
 from sanitas.sources.tables import read_table
 from sanitas.specs import ForeignKey, TableSpec
@@ -401,3 +402,22 @@ def near_miss_answers(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(F.coalesce(loose, F.lit(False))).alias("near_misses"),
     )
     return agg.where(F.col("near_misses") > 0)
+
+
+def response_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scored submissions of one survey by one user, numbered in id order, with the change since the last.
+
+    A user is the email as stored.  Users who submit many times are handled
+    without putting all their attempts in one task: both the attempt number
+    and the previous score come from range-partitioned lookups.
+    """
+    ov = overview_of(load_model(spark, data_dir)).select(
+        "surveyId", "userEmail", "surveyResponseId", "numCorrect", "numQuestions"
+    )
+    numbered = range_positions(ov, ["surveyId", "userEmail"], ["surveyResponseId"], position_col="attempt")
+    with_prev = previous_in_group(numbered, ["surveyId", "userEmail"], ["surveyResponseId"], ["numCorrect"])
+    return with_prev.select(
+        "surveyId", "userEmail", "surveyResponseId", "attempt", "numCorrect", "numQuestions",
+        F.col("previous_numCorrect").alias("previousNumCorrect"),
+        (F.col("numCorrect") - F.col("previous_numCorrect")).alias("change"),
+    )

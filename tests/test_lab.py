@@ -198,3 +198,16 @@ def test_written_csv_reads_back_as_lines(spark, sf_mid):
     direct = lab.LabFeed(spark.read.parquet(f"{sf_mid}/lab_lines.parquet")).report_csv_lines()
     written = lab.lab_report_csv(spark, sf_mid)
     assert written.exceptAll(direct).count() == 0 and direct.exceptAll(written).count() == 0
+
+
+def test_range_positions_with_a_hot_group_and_sparse_order(spark):
+    from sanitas.operators.ranking import range_positions
+    # Made-up rows: one group holds most rows, order values are sparse.
+    rows = [("hot", i * 1_000_003) for i in range(2000)] + [(f"g{k}", k * 7 + j * 999_999_937) for k in range(50) for j in range(3)]
+    df = spark.createDataFrame(rows, "g string, v bigint")
+    got = {(r.g, r.v): r.position for r in range_positions(df, ["g"], ["v"], num_partitions=17).collect()}
+    want = {}
+    for g in {g for g, _ in rows}:
+        for i, v in enumerate(sorted(v for gg, v in rows if gg == g)):
+            want[(g, v)] = i + 1
+    assert got == want

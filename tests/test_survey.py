@@ -20,6 +20,7 @@ SQL_CHECKED = [
     "top_respondents",
     "repeat_respondents",
     "near_miss_answers",
+    "response_attempts",
 ]
 
 
