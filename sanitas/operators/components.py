@@ -2,11 +2,11 @@
 
 Records sharing a value are linked to that value's smallest record id, not to
 each other, so a value held by n records yields n links instead of n^2 pairs.
-Components are then found by iterative min-label propagation with pointer
-jumping (each label is replaced by its own label's label), which halves the
-remaining chain length every round.  Each round's labels are checkpointed to
-the shared checkpoint folder, so lineage stays short and a lost executor only
-recomputes one round.
+Components are then found by alternating two steps that rewire links towards
+smaller ids (large-star and small-star) until nothing changes.  The number of
+rounds grows with the logarithm of the longest chain, whatever the order of
+its ids.  Every round is checkpointed to the shared checkpoint folder, so
+lineage stays short and a lost executor only recomputes one round.
 """
 
 from __future__ import annotations
@@ -35,42 +35,62 @@ def star_links(records: DataFrame, id_col: str, value_cols: list[str]) -> DataFr
     )
 
 
-def connected_components(vertices: DataFrame, links: DataFrame, max_rounds: int = 64) -> DataFrame:
-    """``(id, component)``: the smallest id of each vertex's component.
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Link every larger neighbour of a node to the smallest id the node knows."""
+    both = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    least = both.groupBy("src").agg(F.least(F.min("dst"), F.first("src")).alias("least"))
+    return (
+        both.where(F.col("dst") > F.col("src"))
+        .join(least, "src")
+        .select(F.col("dst").alias("src"), F.col("least").alias("dst"))
+        .distinct()
+    )
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Link a node and its smaller neighbours to the smallest of them."""
+    least = edges.groupBy("src").agg(F.min("dst").alias("least"))
+    moved = (
+        edges.join(least, "src")
+        .where(F.col("dst") != F.col("least"))
+        .select(F.col("dst").alias("src"), F.col("least").alias("dst"))
+    )
+    return moved.unionByName(least.select("src", F.col("least").alias("dst"))).distinct()
+
+
+def _signature(edges: DataFrame) -> tuple:
+    digest = F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)"))
+    return tuple(edges.agg(F.count(F.lit(1)), digest).first())
+
+
+def component_members(links: DataFrame) -> DataFrame:
+    """``(id, component)`` for every linked id except the smallest of each component.
 
-    ``vertices`` has one column ``id``; ``links`` has ``src`` and ``dst``
-    (undirected).  Stops when a round changes no label.
+    ``links`` has ``src`` and ``dst`` (undirected, in any order, repeats
+    allowed); a null end links nothing.
     """
-    spark = vertices.sparkSession
-    checkpoint_root(spark)
-    edges = links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-    edges = edges.checkpoint()
-    labels = (
-        vertices.select(F.col("id"), F.col("id").alias("label"))
-        .unionByName(edges.select(F.col("src").alias("id"), F.col("dst").alias("label")))
-        .groupBy("id")
-        .agg(F.min("label").alias("label"))
+    checkpoint_root(links.sparkSession)
+    edges = (
+        links.where(F.col("src") != F.col("dst"))
+        .select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
+        .distinct()
         .checkpoint()
     )
-    for _ in range(max_rounds):
-        # Spread each label one hop along the edges.
-        spread = edges.join(labels.withColumnRenamed("id", "src"), "src").select(
-            F.col("dst").alias("id"), "label"
-        )
-        hopped = labels.unionByName(spread).groupBy("id").agg(F.min("label").alias("label"))
-        # Pointer jumping: adopt the label of one's label.
-        parent = hopped.select(F.col("id").alias("label"), F.col("label").alias("grand"))
-        jumped = hopped.join(parent, "label", "left").select(
-            "id", F.least(F.col("label"), F.coalesce(F.col("grand"), F.col("label"))).alias("label")
-        )
-        jumped = jumped.checkpoint()
-        changed = (
-            jumped.join(labels.withColumnRenamed("label", "old"), "id")
-            .where(F.col("label") != F.col("old"))
-            .limit(1)
-            .count()
-        )
-        labels = jumped
-        if changed == 0:
-            return labels.select("id", F.col("label").alias("component"))
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+    before = _signature(edges)
+    while before[0]:
+        edges = _small_star(_large_star(edges)).checkpoint()
+        after = _signature(edges)
+        if after == before:
+            break
+        before = after
+    return edges.select(F.col("src").alias("id"), F.col("dst").alias("component"))
+
+
+def connected_components(vertices: DataFrame, links: DataFrame) -> DataFrame:
+    """``(id, component)``: the smallest id of each vertex's component.
+
+    ``vertices`` has one column ``id``; ``links`` has ``src`` and ``dst``.
+    """
+    return vertices.join(component_members(links), "id", "left").select(
+        "id", F.coalesce("component", "id").alias("component")
+    )

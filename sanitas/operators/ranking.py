@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sanitas.operators.ranges import stored_ranges
 from sanitas.session import broadcast_if_small
 
 
@@ -111,8 +112,7 @@ def range_positions(
     partitions.  That count table holds at most one row per partition for any
     one group, however big the group.
     """
-    n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *group_cols, *order_cols).withColumn("_pid", F.spark_partition_id())
+    ranged = stored_ranges(df, [*group_cols, *order_cols], num_partitions)
     local = ranged.withColumn(
         "_rn", F.row_number().over(Window.partitionBy("_pid", *group_cols).orderBy(*order_cols))
     )

@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sanitas.operators.ranges import stored_ranges
+
 
 def previous_in_group(
     df: DataFrame,
@@ -29,10 +31,8 @@ def previous_in_group(
     order must be total (include a unique tie-breaker).  First rows of a
     group get nulls.
     """
-    spark = df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [*group_cols, *order_cols]
-    ranged = df.repartitionByRange(n, *keys).withColumn("_pid", F.spark_partition_id())
+    ranged = stored_ranges(df, keys, num_partitions)
 
     w = Window.partitionBy("_pid", *group_cols).orderBy(*order_cols)
     local = ranged.select(
