@@ -5,11 +5,39 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sanitas.llm import packing, tokens
+from sanitas.llm import nearest, packing, secrets, simhash, tokens, url_rules, vector_dedup
+from sanitas.llm.secrets import SecretRule
 from sanitas.sources.tables import read_table
 
 # Tokens of one training sequence.
 SEQUENCE_LENGTH = 2048
+# Documents with fingerprints this close over shingles of this many words are near-duplicates.
+SHINGLE_WORDS, MAX_BITS = 3, 2
+# Embeddings at least this similar are near-duplicates.
+MIN_COSINE = 0.93
+# Neighbours are searched for each id divisible by the step.
+QUERY_STEP, NEIGHBOURS = 20, 20
+URL_RULES = [
+    ("net", "/", "block"),
+    ("example.net", "/en/", "allow"),
+    ("example.com", "/de/", "block"),
+    ("org", "/fr/", "allow"),
+]
+# Kinds of secrets; the first ones are the base that is counted.
+BASE_RULES = 3
+SECRET_RULES = [
+    SecretRule(
+        "assign",
+        r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        group=2,
+        min_length=8,
+    ),
+    SecretRule("access", "AKIA[A-Z0-9]+", min_length=16),
+    SecretRule("hex", "[0-9a-f]{32,}", min_length=32),
+    SecretRule("private_key", "-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    SecretRule("access_token", "gh[pousr]_[A-Za-z0-9]{36,}"),
+    SecretRule("web_token", r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+"),
+]
 
 
 def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -17,3 +45,41 @@ def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     pieces = tokens.token_pieces(read_table(spark, sf_dir, "documents"), SEQUENCE_LENGTH, tokens.token_folder())
     digests = pieces.withColumn("ids_crc32", F.crc32("tokens")).drop("tokens")
     return packing.pack(digests, SEQUENCE_LENGTH)
+
+
+def document_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Secrets in every document: counts of the base kinds, a digest of their spans, and all spans."""
+    found = secrets.scan_documents(read_table(spark, sf_dir, "documents"), SECRET_RULES)
+    base = F.filter("found", lambda s: s["order"] < BASE_RULES)
+
+    def count(kind: str):
+        return F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def listed(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    return found.select(
+        "doc_id", count("assign"), count("access"), count("hex"),
+        F.sha2(listed(base), 256).alias("base_sha256"), listed("found").alias("spans"),
+    )
+
+
+def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Fingerprint and near-duplicate group of every document."""
+    return simhash.near_texts(read_table(spark, sf_dir, "documents"), SHINGLE_WORDS, MAX_BITS)
+
+
+def near_duplicate_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Links and near-duplicate group of every embedding among those with its label."""
+    return vector_dedup.near_vectors(read_table(spark, sf_dir, "embeddings"), MIN_COSINE)
+
+
+def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The nearest embeddings of every twentieth one."""
+    return nearest.nearest(read_table(spark, sf_dir, "embeddings"), F.col("vec_id") % QUERY_STEP == 0, NEIGHBOURS)
+
+
+def page_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether the URL rules allow or block every page."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return url_rules.judge_urls(read_table(spark, sf_dir, "pages"), rules, "allow")
