@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sanitas.llm import nearest, packing, secrets, simhash, tokens, url_rules, vector_dedup
+from sanitas.llm import (
+    language, nearest, packing, piece_codec, secrets, simhash, tokens, toxicity, url_rules, vector_dedup,
+)
 from sanitas.llm.secrets import SecretRule
 from sanitas.sources.tables import read_table
 
@@ -23,6 +25,10 @@ URL_RULES = [
     ("example.com", "/de/", "block"),
     ("org", "/fr/", "allow"),
 ]
+# Texts that score at least this much count as toxic.
+TOXIC_SCORE = 0.3
+# Rows of one fold are kept out of learning, to measure on: (folds, the one kept out).
+TOXICITY_FOLDS, LANGUAGE_FOLDS = (4, 2), (5, 0)
 # Kinds of secrets; the first ones are the base that is counted.
 BASE_RULES = 3
 SECRET_RULES = [
@@ -83,3 +89,40 @@ def page_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether the URL rules allow or block every page."""
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
     return url_rules.judge_urls(read_table(spark, sf_dir, "pages"), rules, "allow")
+
+
+def encoded_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """SentencePiece ids of every document, and whether they decode to its text."""
+    docs, folder = read_table(spark, sf_dir, "documents"), tokens.token_folder()
+    return piece_codec.encode_texts(docs, folder, check=True)
+
+
+def judge_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``docs`` with ``held_out``, ``score`` and ``predicted``, learned from the labels of rows not held out."""
+    folds, kept_out = TOXICITY_FOLDS
+    held_out = F.coalesce(language.fold("doc_id", folds) == kept_out, F.lit(False))
+    model = toxicity.fit_toxicity(docs, labels.where(~held_out))
+    scored = toxicity.score_toxicity(docs, model)
+    return scored.withColumn("held_out", held_out).withColumn("predicted", (F.col("score") >= TOXIC_SCORE).cast("int"))
+
+
+def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How toxic every document is."""
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    judged = judge_toxicity(docs, read_table(spark, sf_dir, "labels"))
+    return judged.select("doc_id", "held_out", "score", "predicted")
+
+
+def judge_language(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``held_out``, ``lang_pred`` and ``score``, learned from the languages of rows not held out."""
+    folds, kept_out = LANGUAGE_FOLDS
+    held_out = F.coalesce(language.fold("doc_id", folds) == kept_out, F.lit(False))
+    folder = tokens.token_folder()
+    weights = language.fit_languages(docs.where(~held_out), folder)
+    return language.identify(docs, weights, folder).withColumn("held_out", held_out)
+
+
+def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The language of every document, told from its text."""
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text", "lang")
+    return judge_language(docs).select("doc_id", "held_out", "lang_pred", "score")

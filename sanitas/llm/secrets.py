@@ -129,10 +129,10 @@ def _matches(texts: DataFrame, rule: SecretRule, order: int) -> DataFrame:
     )
 
 
-def _keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Rows with a key that tells apart different texts of a repeated or null id."""
+def _keyed(docs: DataFrame, id_col: str, text_col: str, *others) -> DataFrame:
+    """``(key, text)`` rows; the key tells apart different texts of a repeated or null id."""
     text = F.coalesce(text_col, F.lit(""))
-    return docs.withColumn("_scan", F.struct(F.struct(F.col(id_col), F.xxhash64(text)).alias("key"), text.alias("text")))
+    return docs.select(F.struct(F.col(id_col), F.xxhash64(text)).alias("key"), text.alias("text"), *others)
 
 
 def secret_spans(docs: DataFrame, rules: list[SecretRule], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -142,7 +142,7 @@ def secret_spans(docs: DataFrame, rules: list[SecretRule], id_col: str = "doc_id
     is scanned as one; ``order`` is the rule's place in ``rules``.  Matches of
     one rule are leftmost and do not overlap.  Null texts hold nothing.
     """
-    texts = _keyed(docs, id_col, text_col).select("_scan.*")
+    texts = _keyed(docs, id_col, text_col)
     queries = [trigram_query(rule.pattern) for rule in rules]
     trigrams = sorted({t for query in queries for clause in query for option in clause for t in option})
     found = []
@@ -170,15 +170,18 @@ def scan_documents(docs: DataFrame, rules: list[SecretRule], id_col: str = "doc_
     """
     spans = secret_spans(docs, rules, id_col, text_col)
     lists = spans.groupBy("key").agg(F.array_sort(F.collect_list(F.struct("start", "order", "kind", "end"))).alias("found"))
-    keys = _keyed(docs.select(id_col, text_col), id_col, text_col).select(id_col, F.col("_scan.key").alias("key"))
+    keys = _keyed(docs, id_col, text_col, F.col(id_col).alias("id")).select("key", "id")
     none = F.array().cast(lists.schema["found"].dataType)
-    return keys.join(lists, "key", "left").select(id_col, F.coalesce("found", none).alias("found"))
+    return keys.join(lists, "key", "left").select(F.col("id").alias(id_col), F.coalesce("found", none).alias("found"))
 
 
 def redact(
     docs: DataFrame, rules: list[SecretRule], mark: str = "[secret]", id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """``docs`` with every secret, or run of overlapping secrets, replaced by ``mark``."""
+    """``docs`` with every secret, or run of overlapping secrets, replaced by ``mark``.
+
+    All rows and columns are kept; texts without secrets, null ones too, stay as they are.
+    """
     spans = secret_spans(docs, rules, id_col, text_col)
     before = Window.partitionBy("key").orderBy("start", "order").rowsBetween(Window.unboundedPreceding, -1)
     gaps = spans.withColumn("from", F.coalesce(F.max("end").over(before), F.lit(0)))
@@ -186,10 +189,9 @@ def redact(
         F.array_sort(F.collect_list(F.when((F.col("start") >= F.col("from")), F.struct("from", "start")))).alias("gaps"),
         F.max("end").alias("last"),
     )
-    text = F.col("_scan.text")
-    kept = F.transform("gaps", lambda g: F.substring(text, g["from"] + 1, g["start"] - g["from"]))
-    rest = F.substring(text, F.col("last") + 1, F.length(text))
+    kept = F.transform("gaps", lambda g: F.substring(F.col("text"), g["from"] + 1, g["start"] - g["from"]))
+    rest = F.substring(F.col("text"), F.col("last") + 1, F.length("text"))
     clean = F.concat(F.array_join(kept, mark), F.lit(mark), rest)
-    rows = _keyed(docs, id_col, text_col).withColumn("_key", F.col("_scan.key"))
-    joined = rows.join(lists.withColumnRenamed("key", "_key"), "_key", "left")
-    return joined.withColumn(text_col, F.when(F.col("gaps").isNotNull(), clean).otherwise(F.col(text_col))).select(docs.columns)
+    rows = _keyed(docs, id_col, text_col, F.struct("*").alias("row")).join(lists, "key", "left")
+    new = F.when(F.col("gaps").isNotNull(), clean).otherwise(F.col("row")[text_col])
+    return rows.select(*(new.alias(c) if c == text_col else F.col("row")[c].alias(c) for c in docs.columns))

@@ -15,7 +15,6 @@ fingerprints differ in at most ``d`` bits exactly when they share a value.
 from __future__ import annotations
 
 import itertools
-from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -47,7 +46,7 @@ def text_fingerprint(text: str | None, shingle: int) -> int:
     return int(np.packbits(2 * ones > count, bitorder="little").view("<i8")[0])
 
 
-def fingerprints(docs: DataFrame, shingle: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def fingerprints(docs: DataFrame, shingle: int, id_col: str, text_col: str) -> DataFrame:
     """``(id_col, fingerprint)`` with the fingerprint as a signed number, one row per row of ``docs``.
 
     Words end at ASCII white space, and only A-Z are lower-cased.  A text with
@@ -55,14 +54,11 @@ def fingerprints(docs: DataFrame, shingle: int, id_col: str = "doc_id", text_col
     without words, has fingerprint zero.
     """
 
-    def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield pd.DataFrame({"id": batch["id"], "fingerprint": [text_fingerprint(t, shingle) for t in batch["text"]]})
+    @F.pandas_udf("long")
+    def hashed(texts: pd.Series) -> pd.Series:
+        return pd.Series([text_fingerprint(text, shingle) for text in texts], dtype="int64")
 
-    id_type = docs.schema[id_col].dataType.simpleString()
-    rows = docs.select(F.col(id_col).cast("string").alias("id"), F.col(text_col).alias("text"))
-    out = rows.mapInPandas(hashed, "id string, fingerprint long")
-    return out.select(F.col("id").cast(id_type).alias(id_col), "fingerprint")
+    return docs.select(F.col(id_col), hashed(F.col(text_col)).alias("fingerprint"))
 
 
 def _byte(value: Column, position: int) -> Column:
@@ -123,9 +119,10 @@ def near_texts(
     Documents link when their fingerprints differ in at most ``max_bits``
     bits; ``component_id`` is the smallest id reachable over links.  The
     fingerprint is written as 16 lower-case hexadecimal digits.  Texts without
-    words have fingerprint zero and link like any others.  A row with a null
-    id gets the component of its text, and repeated rows stay repeated.  Other
-    columns are ignored, and an empty table gives an empty result.
+    words have fingerprint zero and link like any others.  Ids can be of any
+    type with an order.  A row with a null id gets the component of its text,
+    and repeated rows stay repeated.  Other columns are ignored, and an empty
+    table gives an empty result.
     """
     checkpoint_root(docs.sparkSession)
     rows = fingerprints(docs, shingle, id_col, text_col).checkpoint()
