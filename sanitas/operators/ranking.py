@@ -1,11 +1,4 @@
-"""Ranking and top-k with ties, computed without a window over raw rows.
-
-A window partitioned by a low-cardinality column (a survey, a site list) sends
-every row of one group to one task, which fails on a hot group.  These
-operators rank the *distinct ranking values* instead: the rows are first
-reduced to ``(group, value..., count)`` by a partial aggregate, the small
-table is ranked, and the ranks are joined back.
-"""
+"""Ranking with ties, and row positions within groups of any size."""
 
 from __future__ import annotations
 
@@ -13,51 +6,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sanitas.operators.ranges import stored_ranges
-from sanitas.session import broadcast_if_small
 
 
-def top_with_ties(
-    df: DataFrame,
-    group_cols: list[str],
-    order: list[Column],
-    order_cols: list[str],
-    k: int,
-    rank_col: str = "rank",
-) -> DataFrame:
+def top_with_ties(df: DataFrame, group_cols: list[str], order: list[Column], k: int, rank_col: str = "rank") -> DataFrame:
     """Rows whose competition rank within ``group_cols`` is at most ``k``.
 
-    ``order`` are sort expressions over ``order_cols`` (for example
-    ``[F.desc("a"), F.asc("b")]``).  The rank is 1 plus the number of rows of
-    the group strictly ahead, so equal rows share a rank and ties at the
-    boundary are all kept.
-    """
-    values = df.groupBy(*group_cols, *order_cols).agg(F.count(F.lit(1)).alias("_n"))
-    w = Window.partitionBy(*group_cols).orderBy(*order) if group_cols else Window.orderBy(*order)
-    ahead = F.coalesce(
-        F.sum("_n").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("_n"),
-        F.lit(0),
-    )
-    ranked = values.select(*group_cols, *order_cols, (ahead + 1).cast("int").alias(rank_col)).where(
-        F.col(rank_col) <= k
-    )
-    ranked = broadcast_if_small(ranked)
-    return df.join(ranked, on=[*group_cols, *order_cols], how="inner")
-
-
-def global_top_with_ties(df: DataFrame, value_col: str, k: int, rank_col: str = "rank") -> DataFrame:
-    """Rows of ``df`` whose rank by ``value_col`` descending is at most ``k``, ties kept.
-
-    A distributed top-k (``orderBy().limit(k)``, merged from per-partition
-    heaps) finds the k-th largest value, a single scalar; every row at or
-    above it has rank ``<= k``.  Only those rows are ranked.
+    The rank is 1 plus the number of rows of the group strictly ahead, so
+    equal rows share a rank and ties at the boundary are all kept.  Spark
+    applies the limit on every task before it moves rows to their group, so a
+    large group sends only its best rows.
     """
-    kth = df.select(value_col).where(F.col(value_col).isNotNull()).orderBy(F.desc(value_col)).limit(k)
-    threshold = kth.agg(F.min(value_col)).first()[0]
-    if threshold is None:
-        return df.where(F.lit(False)).withColumn(rank_col, F.lit(None).cast("int"))
-    kept = df.where(F.col(value_col) >= F.lit(threshold))
-    w = Window.orderBy(F.desc(value_col))
-    return kept.withColumn(rank_col, F.rank().over(w).cast("int"))
+    rank = F.rank().over(Window.partitionBy(*group_cols).orderBy(*order))
+    return df.withColumn(rank_col, rank.cast("int")).where(F.col(rank_col) <= k)
 
 
 def positions(

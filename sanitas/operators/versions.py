@@ -21,8 +21,3 @@ def latest_versions(df: DataFrame, key: str, version_col: str = "extract_date")
     packed = F.struct(F.col(version_col).alias(version_col), *[F.col(c).alias(c) for c in others])
     reduced = df.groupBy(key).agg(F.max(packed).alias("_v"))
     return reduced.select(*[F.col(key) if c == key else F.col(f"_v.{c}").alias(c) for c in df.columns])
-
-
-def merge_versions(current: DataFrame, extract: DataFrame, key: str, version_col: str = "extract_date") -> DataFrame:
-    """Merge one extract into a current table; the result is again one row per key."""
-    return latest_versions(current.unionByName(extract), key, version_col)

@@ -21,7 +21,6 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,7 +37,7 @@ from sanitas.functions.lab_fields import (
     unwrap_line,
 )
 from sanitas.operators.ranking import positions
-from sanitas.session import broadcast_if_small, run_folder, spread
+from sanitas.session import checkpoint_root, run_folder, spread
 from sanitas.sources.tables import read_table
 from sanitas.sources.text_lines import number_scanned_lines, scan_with_ids
 
@@ -79,7 +78,7 @@ def classify(lines: DataFrame, layouts: DataFrame) -> DataFrame:
         .select("feed_file", "line_no", unwrap_line(F.col("line")).alias("text"))
         .where(F.col("text") != "")
     )
-    j = data.join(broadcast_if_small(layouts), "feed_file")
+    j = data.join(layouts, "feed_file")
     needed = [name for name, _ in REPORT_TEXT_COLUMNS] + [CT_FIELD]
     split = j.select(
         "feed_file", "line_no", "header_ok", "n_fields", *[_POS[n] for n in needed],
@@ -148,26 +147,17 @@ def file_verdicts(layouts: DataFrame, classified: DataFrame) -> DataFrame:
 
 
 class LabFeed:
-    """The parsed feed: layouts, classified lines and the per-file gate, computed once.
+    """The parsed feed: layouts, classified lines and the per-file gate.
 
-    With ``persist`` the classified lines are kept (memory, spilling to disk)
-    so that the gate and every output share one parse of the raw lines;
-    :meth:`close` releases them.  A lost block is recomputed from the scan.
+    The lines are parsed once and stored in the shared checkpoint folder, from
+    which the gate and every output read them.
     """
 
-    def __init__(self, lines: DataFrame, persist: bool = False):
-        self.lines = lines
+    def __init__(self, lines: DataFrame):
+        checkpoint_root(lines.sparkSession)
         self.layouts = file_layouts(lines)
-        self.classified = classify(lines, self.layouts)
-        if persist:
-            self.classified = self.classified.persist(StorageLevel.MEMORY_AND_DISK)
-        # The gate: one small row per file, materialised once and shared by every output.
-        self.verdicts = broadcast_if_small(file_verdicts(self.layouts, self.classified))
-
-    def close(self) -> None:
-        """Release the cached per-file verdicts and any persisted lines."""
-        self.verdicts.unpersist()
-        self.classified.unpersist()
+        self.classified = classify(lines, self.layouts).checkpoint()
+        self.verdicts = file_verdicts(self.layouts, self.classified)
 
     def accepted_lines(self) -> DataFrame:
         gate = self.verdicts.where("accepted").select("feed_file")
@@ -188,13 +178,12 @@ class LabFeed:
 
     def row_errors(self) -> DataFrame:
         """Every faulty line of every file with both verdicts, ungated."""
-        ok_files = self.verdicts.where("header_ok").select("feed_file")
         faulty = (
-            self.classified.join(ok_files, "feed_file", "left_semi")
+            self.classified.where("header_ok")
             .where(F.col("format_code").isNotNull() | F.col("ct_code").isNotNull())
             .select("feed_file", "line_no", "format_code", "ct_code")
         )
-        missing = self.verdicts.where(~F.col("header_ok")).select(
+        missing = self.layouts.where(~F.col("header_ok")).select(
             "feed_file", F.lit(1).cast("bigint").alias("line_no"),
             F.lit("missing_column").alias("format_code"), F.lit(None).cast("string").alias("ct_code"),
         )
@@ -212,7 +201,7 @@ class LabFeed:
             "feed_file", "line_no", F.lit(2).alias("stage"), F.lit(CT_FIELD).alias("column"),
             F.col("ct_raw").alias("value"), F.col("ct_code").alias("code"),
         )
-        missing = self.verdicts.where(~F.col("header_ok")).select(
+        missing = self.layouts.where(~F.col("header_ok")).select(
             "feed_file", F.lit(1).cast("bigint").alias("line_no"), F.lit(1).alias("stage"),
             F.col("missing_column").alias("column"), F.lit(None).cast("string").alias("value"),
             F.lit("missing_column").alias("code"),
@@ -222,8 +211,7 @@ class LabFeed:
         )
 
     def ct_values(self) -> DataFrame:
-        ok_files = self.verdicts.where("header_ok").select("feed_file")
-        lines = self.classified.join(ok_files, "feed_file", "left_semi").where(
+        lines = self.classified.where("header_ok").where(
             F.col("format_code").isNull() | (F.col("format_code") != "bad_field_count")
         )
         valid = F.col("ct_code").isNull()
@@ -287,14 +275,11 @@ def run_lab_report(lines: DataFrame, out_dir: str) -> DataFrame:
     are parsed once.  Returns the report rows read back from ``report/``.
     """
     spark = lines.sparkSession
-    feed = LabFeed(lines, persist=True)
-    try:
-        feed.report_ordered().write.mode("overwrite").parquet(f"{out_dir}/report")
-        ordered = spark.read.parquet(f"{out_dir}/report")
-        write_report_csv(feed.report_csv_lines(ordered), f"{out_dir}/reports")
-        feed.gated_errors().write.mode("overwrite").parquet(f"{out_dir}/errors")
-    finally:
-        feed.close()
+    feed = LabFeed(lines)
+    feed.report_ordered().write.mode("overwrite").parquet(f"{out_dir}/report")
+    ordered = spark.read.parquet(f"{out_dir}/report")
+    write_report_csv(feed.report_csv_lines(ordered), f"{out_dir}/reports")
+    feed.gated_errors().write.mode("overwrite").parquet(f"{out_dir}/errors")
     return spark.read.parquet(f"{out_dir}/report").select("feed_file", *REPORT_COLUMNS)
 
 
@@ -333,7 +318,7 @@ def ct_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_report_csv(spark: SparkSession, out_dir: str) -> DataFrame:
     """``(feed_file, line_no, text)`` read back from written reports, line ends removed."""
-    written = spark.read.option("lineSep", "\n").text(out_dir)
+    written = spark.read.schema("value string, feed_file string").option("lineSep", "\n").text(out_dir)
     scan = scan_with_ids(written, "feed_file", F.col("feed_file"))
     numbered = number_scanned_lines(scan)
     return numbered.select("feed_file", "line_no", F.regexp_replace("line", "\r$", "").alias("text"))
@@ -372,7 +357,7 @@ def lab_turnaround(spark: SparkSession, data_dir: str, late_days: int = 14) -> D
     """Collection-to-test days per test type, and collections long before their first file's date."""
     r = results_all(_feed(spark, data_dir))
     days = F.datediff("testDate", "collection_date")
-    file_date = F.to_date(F.regexp_extract("first_file", r"labfeed_([0-9]{8})_", 1), "yyyyMMdd")
+    file_date = F.try_to_date(F.regexp_extract("first_file", r"labfeed_([0-9]{8})_", 1), "yyyyMMdd")
     return r.groupBy("testType").agg(
         F.count(F.lit(1)).alias("results"),
         F.min(days).cast("int").alias("min_days"),
@@ -423,8 +408,7 @@ def error_summary(feed: LabFeed) -> DataFrame:
     Ungated: format and Ct verdicts of every line are both counted, so a
     rejected file's hidden Ct errors show up next to its format errors.
     """
-    ok_files = feed.verdicts.where("header_ok").select("feed_file")
-    lines = feed.classified.join(ok_files, "feed_file", "left_semi")
+    lines = feed.classified.where("header_ok")
     fmt = lines.where(F.col("format_code").isNotNull()).select(
         "feed_file", F.lit("format").alias("kind"), F.col("format_code").alias("code"), "line_no",
         F.col("format_column").alias("column"), F.col("format_value").alias("value"),
@@ -433,7 +417,7 @@ def error_summary(feed: LabFeed) -> DataFrame:
         "feed_file", F.lit("ct").alias("kind"), F.col("ct_code").alias("code"), "line_no",
         F.lit(CT_FIELD).alias("column"), F.col("ct_raw").alias("value"),
     )
-    missing = feed.verdicts.where(~F.col("header_ok")).select(
+    missing = feed.layouts.where(~F.col("header_ok")).select(
         "feed_file", F.lit("format").alias("kind"), F.lit("missing_column").alias("code"),
         F.lit(1).cast("bigint").alias("line_no"), F.col("missing_column").alias("column"),
         F.lit(None).cast("string").alias("value"),

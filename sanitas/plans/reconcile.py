@@ -19,9 +19,12 @@ from sanitas.sources.csv_files import read_csv_inferred, read_csv_text
 from sanitas.sources.typed import missing_columns
 
 
-def load_register_from_csv(spark: SparkSession, csv_dir: str, output_dir: str) -> DataFrame:
-    """Run the register load from ``csv_dir/<table>/`` headed CSV extracts."""
-    extracts = {name: read_csv_text(spark, f"{csv_dir}/{name}") for name in SPECS}
+def load_register_from_csv(spark: SparkSession, csv_dir: str, output_dir: str, wrapped: bool = False) -> DataFrame:
+    """Run the register load from ``csv_dir/<table>/`` headed CSV extracts.
+
+    ``wrapped`` files have every line in a pair of double quotes.
+    """
+    extracts = {name: read_csv_text(spark, f"{csv_dir}/{name}", wrapped=wrapped) for name in SPECS}
     return load_register(spark, extracts, output_dir)
 
 

@@ -23,10 +23,10 @@ from pyspark.sql import functions as F
 from sanitas.operators.components import connected_components, star_links
 from sanitas.operators.constraints import Constraint, run_constraints
 from sanitas.operators.profile import approx_distinct, approx_distinct_profile_frame, column_summary
-from sanitas.operators.ranking import global_top_with_ties
+from sanitas.operators.ranking import top_with_ties
 from sanitas.operators.sequence import previous_in_group
 from sanitas.operators.versions import latest_versions
-from sanitas.session import broadcast_if_small, run_folder
+from sanitas.session import read_if_present, run_folder
 from sanitas.sources.parquet import (
     overwrite_dynamic_partitions,
     overwrite_partitioned,
@@ -118,17 +118,11 @@ def load_register(spark: SparkSession, extracts: dict[str, DataFrame], output_di
     return spark.createDataFrame(stats, "table_name string, rows_written bigint, partitions bigint")
 
 
-_LOADS: dict[tuple, str] = {}
-
-
-def loaded_register(spark: SparkSession, data_dir: str) -> str:
-    """Folder holding this session's load of ``data_dir``, loading it on first use."""
-    key = (id(spark), data_dir)
-    if key not in _LOADS:
-        out = run_folder(spark, "register")
-        load_register(spark, read_extracts(spark, data_dir), out)
-        _LOADS[key] = out
-    return _LOADS[key]
+def loaded_register(spark: SparkSession, data_dir: str, names=None) -> str:
+    """Load ``data_dir``, or only the tables in ``names``, into a fresh folder; return the folder."""
+    out = run_folder(spark, "register")
+    load_register(spark, read_extracts(spark, data_dir, names), out)
+    return out
 
 
 def read_register_table(spark: SparkSession, output_dir: str, name: str) -> DataFrame:
@@ -137,10 +131,7 @@ def read_register_table(spark: SparkSession, output_dir: str, name: str) -> Data
 
 def register_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all four extracts into a fresh folder and report what was written."""
-    out = run_folder(spark, "register")
-    result = load_register(spark, read_extracts(spark, data_dir), out)
-    _LOADS[(id(spark), data_dir)] = out
-    return result
+    return load_register(spark, read_extracts(spark, data_dir), run_folder(spark, "register"))
 
 
 def _summary(spark: SparkSession, data_dir: str, include_dates: bool) -> DataFrame:
@@ -171,7 +162,7 @@ def scan_date_range(spark: SparkSession, output_dir: str, start, end) -> DataFra
 
 
 def date_range_scan(spark: SparkSession, data_dir: str, start: str = "2021-03-01", end: str = "2021-03-31") -> DataFrame:
-    return scan_date_range(spark, loaded_register(spark, data_dir), start, end)
+    return scan_date_range(spark, loaded_register(spark, data_dir, ["episode"]), start, end)
 
 
 # ---------------------------------------------------------------- current tables
@@ -181,21 +172,43 @@ def current(extract: DataFrame, name: str) -> DataFrame:
     return latest_versions(typed_select(extract, SPECS[name]), SPECS[name].primary_key[0])
 
 
-def episode_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def current_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current row per vaccination episode, newest extract winning."""
     return current(read_table(spark, data_dir, EPISODE.source), "episode")
 
 
-def status_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def current_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current row per vaccination status, newest extract winning."""
     return current(read_table(spark, data_dir, STATUS.source), "status")
 
 
-def person_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def current_people(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current person dimension, newest extract winning per person."""
     return current(read_table(spark, data_dir, PERSON.source), "person")
 
 
+def merged_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
+    """Merge all extracts into a new stored table and read it back."""
+    table = VersionedTable(spark, run_folder(spark, spec.output), spec)
+    table.run(read_table(spark, data_dir, spec.source))
+    return table.table()
+
+
+def episode_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored episode table after merging every extract."""
+    return merged_table(spark, data_dir, EPISODE)
+
+
+def status_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored status table after merging every extract."""
+    return merged_table(spark, data_dir, STATUS)
+
+
+def person_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored person dimension after merging every extract."""
+    return merged_table(spark, data_dir, PERSON)
+
+
 def episodes_as_of(spark: SparkSession, data_dir: str, as_of: str = "2022-06-30") -> DataFrame:
     """The current episode table as it stood after the extract of ``as_of``."""
     df = read_table(spark, data_dir, EPISODE.source).where(F.col("extract_date") <= F.lit(as_of).cast("date"))
@@ -208,7 +221,7 @@ def delta_load_result(episodes: DataFrame) -> DataFrame:
     Each date partition ends up holding exactly the rows of the latest extract
     that touched it; a null date is a partition of its own.
     """
-    owner = broadcast_if_small(
+    owner = (
         episodes.groupBy(F.col("vaccination_date").alias("_date")).agg(F.max("extract_date").alias("_owner"))
     )
     joined = episodes.join(
@@ -220,18 +233,29 @@ def delta_load_result(episodes: DataFrame) -> DataFrame:
 
 
 def daily_delta_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Final episode table of a per-extract load that replaces only the dates each extract touches."""
-    return delta_load_result(typed_select(read_table(spark, data_dir, EPISODE.source), EPISODE))
+    """The stored episode table after loading every extract, each replacing only the dates it touches."""
+    loader = DeltaLoader(spark, run_folder(spark, "episode-deltas"))
+    loader.run(read_table(spark, data_dir, EPISODE.source))
+    return loader.table()
 
 
-class DeltaLoader:
-    """Loads one day's episode extract at a time into a date-partitioned table.
+def checked(extract: DataFrame, spec: TableSpec) -> DataFrame:
+    """``extract`` with its declared types; raises if a value does not fit them."""
+    bad = extract.agg(type_violations(extract, spec)).first()[0]
+    if bad:
+        raise TypeCheckError(f"{spec.name}: {bad} values do not fit their declared types")
+    return typed_select(extract, spec)
+
 
-    Each load replaces exactly the ``vaccination_date`` partitions present in
-    that extract (dynamic partition overwrite), leaving all others.  Loaded
-    extract dates are recorded in a ``_loaded`` table beside the data, so a
-    rerun resumes at the first extract not yet loaded, and reloading one
-    extract rewrites the same partitions with the same rows.
+class DeltaLoader:
+    """Loads daily episode extracts into a date-partitioned table.
+
+    An extract replaces exactly the ``vaccination_date`` partitions it has
+    rows for.  Extracts that wait together are loaded in one write: each date
+    keeps the rows of the last of them that touches it, which is what loading
+    them one after the other leaves.  Loaded extract dates are recorded in a
+    ``_loaded`` table beside the data, so a rerun resumes at the first extract
+    not yet loaded, and a load that was stopped halfway is simply repeated.
     """
 
     def __init__(self, spark: SparkSession, table_dir: str):
@@ -241,47 +265,42 @@ class DeltaLoader:
         self.log_dir = f"{self.table_dir}/_loaded"
 
     def loaded_dates(self) -> set:
-        try:
-            return {r[0] for r in self.spark.read.schema("extract_date date").parquet(self.log_dir).collect()}
-        except Exception:
-            return set()
+        return {r[0] for r in read_if_present(self.spark, self.log_dir, "extract_date date").collect()}
 
-    def load(self, extract: DataFrame, extract_date) -> None:
-        rows = typed_select(extract, EPISODE)
+    def load(self, extracts: DataFrame, dates: list) -> None:
+        """Load the extracts of ``dates``, which follow each other."""
+        rows = delta_load_result(checked(extracts, EPISODE))
         overwrite_dynamic_partitions(rows, self.data_dir, EPISODE.partition_column, ["vaccination_id"])
-        self.spark.createDataFrame([(extract_date,)], "extract_date date").write.mode("append").parquet(self.log_dir)
+        log = self.spark.createDataFrame([(d,) for d in dates], "extract_date date")
+        log.coalesce(1).write.mode("append").parquet(self.log_dir)
 
     def run(self, episodes: DataFrame) -> None:
-        """Load every extract date of ``episodes`` not yet loaded, in ascending order."""
-        dates = [r[0] for r in episodes.select("extract_date").distinct().orderBy("extract_date").collect()]
+        """Load every extract of ``episodes`` that is not loaded yet."""
         done = self.loaded_dates()
-        for d in dates:
-            if d in done:
-                continue
-            self.load(episodes.where(F.col("extract_date") == F.lit(d)), d)
+        dates = sorted(r[0] for r in episodes.select("extract_date").distinct().collect() if r[0] not in done)
+        if dates:
+            self.load(episodes.where(~F.col("extract_date").isin(*done)) if done else episodes, dates)
 
     def table(self) -> DataFrame:
-        return read_loaded(self.spark, self.data_dir, EPISODE)
+        return read_if_present(self.spark, self.data_dir, EPISODE.ddl).select(*EPISODE.column_names)
 
 
 class VersionedTable:
-    """A current-version table maintained by merging extracts one at a time.
-
-    Merging is log-structured, so a day's merge costs the size of that day's
-    extract, not of the whole table:
-
-    * ``merge`` writes the extract to ``log/extract_date=D`` (replacing only
-      that partition, so re-applying an extract changes nothing) and then
-      records ``D`` with the next merge number in ``_merged``; a rerun
-      resumes at the first extract not yet recorded;
-    * ``table`` reduces the newest base snapshot together with the log
-      partitions merged after it (partition pruning skips the rest), so an
-      older extract merged late is still included;
+    """A current-version table maintained by merging daily extracts.
+
+    Merging is log-structured, so a merge costs the size of the new extracts,
+    not of the whole table:
+
+    * ``merge`` writes the extracts to ``log/seq=N`` and then records their
+      dates under that number in ``_merged``.  A merge that stopped before it
+      was recorded is written again under the same number;
+    * ``table`` reduces the newest base snapshot together with the merges
+      after it, so an older extract merged late is still included;
     * ``compact`` writes that reduction as a new base ``base/v=N`` and records
-      the last merge number it covers, so reads stay short.
+      the last merge it covers, so reads stay short.
 
-    The per-key maximum version is associative, commutative and idempotent,
-    so any order of merges and compactions gives the same table.
+    The newest version of each key does not depend on the order of merges and
+    compactions, and merging an extract again changes nothing.
     """
 
     def __init__(self, spark: SparkSession, table_dir: str, spec: TableSpec, compact_every: int = 30):
@@ -291,48 +310,34 @@ class VersionedTable:
         self.key = spec.primary_key[0]
         self.compact_every = compact_every
 
-    def _read_log(self, name: str, ddl: str) -> list:
-        try:
-            return self.spark.read.schema(ddl).parquet(f"{self.dir}/{name}").collect()
-        except Exception:
-            return []
-
     def _merges(self) -> list:
-        return sorted((r.seq, r.extract_date) for r in self._read_log("_merged", "seq bigint, extract_date date"))
+        log = read_if_present(self.spark, f"{self.dir}/_merged", "seq bigint, extract_date date")
+        return sorted((r.seq, r.extract_date) for r in log.collect())
 
     def merged_dates(self) -> set:
         return {d for _, d in self._merges()}
 
-    def _base(self):
-        bases = sorted((r.version, r.seq) for r in self._read_log("_bases", "version int, seq bigint"))
-        return bases[-1] if bases else (0, 0)
+    def _base(self) -> tuple[int, int]:
+        bases = read_if_present(self.spark, f"{self.dir}/_bases", "version int, seq bigint").collect()
+        return max(((r.version, r.seq) for r in bases), default=(0, 0))
 
     def table(self) -> DataFrame:
         version, covered = self._base()
-        empty = self.spark.createDataFrame([], self.spec.ddl)
-        parts = [empty]
-        if version:
-            parts.append(self.spark.read.schema(self.spec.ddl).parquet(f"{self.dir}/base/v={version}"))
-        newer = sorted({d for seq, d in self._merges() if seq > covered})
-        if newer:
-            log = self.spark.read.schema(self.spec.ddl).parquet(f"{self.dir}/log").select(*self.spec.column_names)
-            parts.append(log.where(F.col("extract_date").isin(newer)))
-        rows = reduce(DataFrame.unionByName, [p.select(*self.spec.column_names) for p in parts])
-        return latest_versions(rows, self.key)
-
-    def merge(self, extract: DataFrame, extract_date) -> None:
-        rows = typed_select(extract, self.spec).where(F.col("extract_date") == F.lit(extract_date))
-        (
-            rows.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("extract_date")
-            .parquet(f"{self.dir}/log")
-        )
+        paths = [f"{self.dir}/base/v={version}"] if version else []
+        paths += [f"{self.dir}/log/seq={seq}" for seq in sorted({seq for seq, _ in self._merges()}) if seq > covered]
+        if not paths:
+            return self.spark.createDataFrame([], self.spec.ddl)
+        rows = self.spark.read.schema(self.spec.ddl).parquet(*paths)
+        return latest_versions(rows.select(*self.spec.column_names), self.key)
+
+    def merge(self, extracts: DataFrame, *dates) -> None:
+        """Merge the rows of ``extracts`` that came on ``dates``."""
+        rows = checked(extracts.where(F.col("extract_date").isin(*dates)), self.spec)
         merges = self._merges()
-        seq = (merges[-1][0] + 1) if merges else 1
-        self.spark.createDataFrame([(seq, extract_date)], "seq bigint, extract_date date").write.mode(
-            "append"
-        ).parquet(f"{self.dir}/_merged")
+        seq = merges[-1][0] + 1 if merges else 1
+        rows.write.mode("overwrite").parquet(f"{self.dir}/log/seq={seq}")
+        record = self.spark.createDataFrame([(seq, d) for d in dates], "seq bigint, extract_date date")
+        record.coalesce(1).write.mode("append").parquet(f"{self.dir}/_merged")
 
     def compact(self) -> None:
         merges = self._merges()
@@ -345,35 +350,32 @@ class VersionedTable:
         ).parquet(f"{self.dir}/_bases")
 
     def run(self, extracts: DataFrame) -> None:
-        """Merge every extract date not merged yet, in order, compacting every ``compact_every`` merges."""
-        dates = [r[0] for r in extracts.select("extract_date").distinct().orderBy("extract_date").collect()]
+        """Merge every extract not merged yet in one write; compact after ``compact_every`` merges."""
         done = self.merged_dates()
-        merged_now = 0
-        for d in dates:
-            if d in done:
-                continue
-            self.merge(extracts, d)
-            merged_now += 1
-            if merged_now % self.compact_every == 0:
-                self.compact()
+        dates = sorted(r[0] for r in extracts.select("extract_date").distinct().collect() if r[0] not in done)
+        if dates:
+            self.merge(extracts, *dates)
+        merges = self._merges()
+        if merges and merges[-1][0] - self._base()[1] >= self.compact_every:
+            self.compact()
 
 
 # ---------------------------------------------------------------- reports
 
 
 def _vaccines(spark, data_dir) -> DataFrame:
-    return broadcast_if_small(typed_select(read_table(spark, data_dir, VACCINE.source), VACCINE))
+    return typed_select(read_table(spark, data_dir, VACCINE.source), VACCINE)
 
 
 def late_lookup_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per person and vaccine among current episodes: counts and date range, then person and vaccine details."""
-    episodes = episode_upsert(spark, data_dir)
+    episodes = current_episodes(spark, data_dir)
     reduced = episodes.groupBy("person_id", "vaccine_id").agg(
         F.count(F.lit(1)).alias("n_episodes"),
         F.min("vaccination_date").alias("first_date"),
         F.max("vaccination_date").alias("last_date"),
     )
-    people = person_upsert(spark, data_dir).select("person_id", "first_name", "last_name", "dob")
+    people = current_people(spark, data_dir).select("person_id", "first_name", "last_name", "dob")
     vaccines = _vaccines(spark, data_dir).select("vaccine_id", "vaccine_name", "manufacturer")
     return reduced.join(people, "person_id", "left").join(vaccines, "vaccine_id", "left").select(
         "person_id", "vaccine_id", "n_episodes", "first_date", "last_date",
@@ -383,7 +385,7 @@ def late_lookup_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_vaccinations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current episodes per day and vaccine, with distinct people and the vaccine name."""
-    episodes = episode_upsert(spark, data_dir).where(F.col("vaccination_date").isNotNull())
+    episodes = current_episodes(spark, data_dir).where(F.col("vaccination_date").isNotNull())
     daily = episodes.groupBy("vaccination_date", "vaccine_id").agg(
         F.count(F.lit(1)).alias("episodes"), F.count_distinct("person_id").alias("people")
     )
@@ -399,10 +401,10 @@ def coverage_by_postcode(spark: SparkSession, data_dir: str) -> DataFrame:
     Episodes are first reduced to one row per (person, vaccine), so the
     placeholder person's many episodes reach the person join as a few rows.
     """
-    per_person = episode_upsert(spark, data_dir).groupBy("person_id", "vaccine_id").agg(
+    per_person = current_episodes(spark, data_dir).groupBy("person_id", "vaccine_id").agg(
         F.count(F.lit(1)).alias("n")
     )
-    postcodes = person_upsert(spark, data_dir).select("person_id", "postcode")
+    postcodes = current_people(spark, data_dir).select("person_id", "postcode")
     names = _vaccines(spark, data_dir).select("vaccine_id", "vaccine_name")
     j = per_person.join(postcodes, "person_id", "left").join(names, "vaccine_id", "left")
     return j.groupBy("postcode", "vaccine_name").agg(
@@ -412,16 +414,16 @@ def coverage_by_postcode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def busiest_sites(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """The k sites with the most current episodes, ties kept."""
-    episodes = episode_upsert(spark, data_dir).where(F.col("site").isNotNull())
+    episodes = current_episodes(spark, data_dir).where(F.col("site").isNotNull())
     sites = episodes.groupBy("site").agg(
         F.count(F.lit(1)).alias("episodes"), F.count_distinct("person_id").alias("people")
     )
-    return global_top_with_ties(sites, "episodes", k).select("site", "episodes", "people", "rank")
+    return top_with_ties(sites.where("site is not null"), [], [F.desc("episodes")], k).select("site", "episodes", "people", "rank")
 
 
 def lot_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per lot and vaccine: episodes, people, sites and first and last use."""
-    episodes = episode_upsert(spark, data_dir).where(F.col("lot_number").isNotNull())
+    episodes = current_episodes(spark, data_dir).where(F.col("lot_number").isNotNull())
     lots = episodes.groupBy("lot_number", "vaccine_id").agg(
         F.count(F.lit(1)).alias("episodes"),
         F.count_distinct("person_id").alias("people"),
@@ -437,7 +439,7 @@ def lot_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dose_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days since the previous dose of the same vaccine for the same person."""
-    episodes = episode_upsert(spark, data_dir).where(F.col("vaccination_date").isNotNull()).select(
+    episodes = current_episodes(spark, data_dir).where(F.col("vaccination_date").isNotNull()).select(
         "vaccination_id", "person_id", "vaccine_id", "vaccination_date"
     )
     with_prev = previous_in_group(
@@ -455,8 +457,8 @@ def dose_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def status_date_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current statuses whose date given differs from their current episode's date."""
-    statuses = status_upsert(spark, data_dir).select("status_id", "vaccination_id", "date_given")
-    episodes = episode_upsert(spark, data_dir).select("vaccination_id", "vaccination_date")
+    statuses = current_statuses(spark, data_dir).select("status_id", "vaccination_id", "date_given")
+    episodes = current_episodes(spark, data_dir).select("vaccination_id", "vaccination_date")
     j = statuses.join(episodes, "vaccination_id")
     return j.where(
         F.col("date_given").isNotNull()
@@ -475,9 +477,9 @@ def orphan_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     joined back, so the placeholder person's many episodes are never shuffled
     against the person table.
     """
-    episodes = episode_upsert(spark, data_dir)
+    episodes = current_episodes(spark, data_dir)
     people = read_table(spark, data_dir, PERSON.source).select("person_id").distinct()
-    missing_people = broadcast_if_small(
+    missing_people = (
         episodes.select("person_id").distinct().join(people, "person_id", "left_anti")
         .select("person_id", F.lit(True).alias("missing_person"))
     )
@@ -555,7 +557,7 @@ def approx_monthly_people(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("episodes")
     )
     sketch = rows.groupBy(*groups).agg(approx_distinct("person_id", MONTHLY_LG_K).alias("approx_people"))
-    small = broadcast_if_small(sketch.where(F.col("approx_people") < MONTHLY_EXACT_BELOW).select(*groups))
+    small = sketch.where(F.col("approx_people") < MONTHLY_EXACT_BELOW).select(*groups)
     exact = (
         rows.join(small, groups).select(*groups, "person_id").distinct()
         .groupBy(*groups).agg(F.count(F.lit(1)).alias("_exact"))

@@ -26,7 +26,6 @@ from pyspark.sql import types as T
 from sanitas.operators.constraints import Constraint, run_constraints
 from sanitas.operators.ranking import range_positions, top_with_ties
 from sanitas.operators.sequence import previous_in_group
-from sanitas.session import broadcast_if_small
 from sanitas.sources.tables import read_table
 from sanitas.specs import ForeignKey, TableSpec
 
@@ -128,7 +127,7 @@ def register_model_views(model: dict[str, DataFrame]) -> None:
 
 
 def _free_form_marks(model) -> DataFrame:
-    key = broadcast_if_small(model["FreeFormQuestion"])
+    key = model["FreeFormQuestion"]
     r = model["FreeFormResponse"]
     return r.join(key, "questionId").select(
         "surveyResponseId",
@@ -140,7 +139,7 @@ def _free_form_marks(model) -> DataFrame:
 
 
 def _binary_marks(model) -> DataFrame:
-    key = broadcast_if_small(model["BinaryQuestion"].withColumnRenamed("answer", "key"))
+    key = model["BinaryQuestion"].withColumnRenamed("answer", "key")
     r = model["BinaryResponse"]
     return r.join(key, "questionId").select(
         "surveyResponseId",
@@ -152,7 +151,7 @@ def _binary_marks(model) -> DataFrame:
 
 
 def _choice_marks(model) -> DataFrame:
-    key = broadcast_if_small(
+    key = (
         model["MultipleChoiceAnswer"].select(
             F.col("questionId").alias("keyQuestionId"), F.col("optionId").alias("keyOptionId")
         )
@@ -205,7 +204,7 @@ def overview_of(model: dict[str, DataFrame], exact: bool = False, view_name: str
     """The response overview: one row per scored response of an existing survey."""
     totals = score_totals_of(model)
     responses = model["SurveyResponse"]
-    surveys = broadcast_if_small(model["Survey"].select(F.col("id").alias("surveyId"), F.col("name").alias("surveyName")))
+    surveys = model["Survey"].select(F.col("id").alias("surveyId"), F.col("name").alias("surveyName"))
     joined = totals.join(responses, totals["surveyResponseId"] == responses["id"]).join(surveys, "surveyId")
     cols = [
         "userName",
@@ -291,7 +290,7 @@ def unanswered_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Responses missing from the overview, with the reason they drop out."""
     model = load_model(spark, data_dir)
     responses = model["SurveyResponse"]
-    surveys = broadcast_if_small(model["Survey"].select(F.col("id").alias("_sid"), F.lit(True).alias("_has_survey")))
+    surveys = model["Survey"].select(F.col("id").alias("_sid"), F.lit(True).alias("_has_survey"))
     scored = score_totals_of(model).select(F.col("surveyResponseId").alias("_rid"), F.lit(True).alias("_scored"))
     j = (responses.join(surveys, responses["surveyId"] == surveys["_sid"], "left")
          .join(scored, responses["id"] == scored["_rid"], "left"))
@@ -304,7 +303,7 @@ def unanswered_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 def cross_survey_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answers to a question of another survey than the response's own."""
     model = load_model(spark, data_dir)
-    options = broadcast_if_small(model["MultipleChoiceOption"].select(
+    options = (model["MultipleChoiceOption"].select(
         F.col("optionId").alias("_opt"), F.col("questionId").alias("_q")))
     answers = reduce(DataFrame.unionByName, [
         model["FreeFormResponse"].select("surveyResponseId", F.lit("free_form").alias("kind"),
@@ -314,7 +313,7 @@ def cross_survey_answers(spark: SparkSession, data_dir: str) -> DataFrame:
         model["MultipleChoiceResponse"].join(options, F.col("response") == F.col("_opt"))
         .select("surveyResponseId", F.lit("choice").alias("kind"), F.col("response").alias("item"), "_q"),
     ])
-    questions = broadcast_if_small(model["Question"].select(F.col("id").alias("_q"), F.col("surveyId").alias("questionSurveyId")))
+    questions = model["Question"].select(F.col("id").alias("_q"), F.col("surveyId").alias("questionSurveyId"))
     responses = model["SurveyResponse"].select(F.col("id").alias("surveyResponseId"), F.col("surveyId").alias("responseSurveyId"))
     j = answers.join(questions, "_q").join(responses, "surveyResponseId")
     return j.where(F.col("responseSurveyId") != F.col("questionSurveyId")).select(
@@ -365,9 +364,7 @@ def survey_results(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_respondents(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The k best responses of each survey by correct answers, then fewer answers; ties kept."""
     ov = overview_of(load_model(spark, data_dir))
-    top = top_with_ties(
-        ov, ["surveyId"], [F.desc("numCorrect"), F.asc("numQuestions")], ["numCorrect", "numQuestions"], k
-    )
+    top = top_with_ties(ov, ["surveyId"], [F.desc("numCorrect"), F.asc("numQuestions")], k)
     return top.select("surveyId", "surveyResponseId", "userName", "userEmail", "numCorrect", "numQuestions", "rank")
 
 
@@ -391,11 +388,11 @@ def _loose_text(s):
 def near_miss_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Free-form answers wrong only by case, surrounding spaces or Unicode form, per question."""
     model = load_model(spark, data_dir)
-    key = broadcast_if_small(model["FreeFormQuestion"])
+    key = model["FreeFormQuestion"].withColumn("loose_answer", _loose_text("answer"))
     joined = model["FreeFormResponse"].join(key, "questionId")
     exact = F.col("response") == F.col("answer")
     # Exact matches reach the normaliser as nulls, so only inexact answers pay for it.
-    loose = _loose_text(F.when(~exact, F.col("response"))) == _loose_text(F.when(~exact, F.col("answer")))
+    loose = _loose_text(F.when(~exact, F.col("response"))) == F.col("loose_answer")
     agg = joined.groupBy("questionId").agg(
         F.count(F.lit(1)).alias("answers"),
         F.count_if(exact).alias("exact_matches"),

@@ -1,4 +1,4 @@
-"""Session helpers: shared working folders and small-side join decisions."""
+"""Session helpers: shared working folders, stored paths and small inputs."""
 
 from __future__ import annotations
 
@@ -6,13 +6,8 @@ import os
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# A side of a join is broadcast only when it holds at most this many rows.
-# At ~200 bytes a row this keeps a broadcast well under 200 MB.
-BROADCAST_MAX_ROWS = 1_000_000
-
 
 def checkpoint_root(spark: SparkSession) -> str:
     """Return the shared folder named by ``spark.checkpoint.dir``.
@@ -43,28 +38,6 @@ def run_folder(spark: SparkSession, label: str) -> str:
     return f"{root}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python file APIs can use the path."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking its row count.
-
-    The side is cached first so the check and the join share one evaluation.
-    Beyond ``max_rows`` the frame is returned unchanged and the planner uses
-    a shuffled join, with adaptive execution splitting skewed partitions.
-    """
-    df = df.cache()
-    if df.count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def table_path(base_dir: str, name: str) -> str:
     """Path of table ``name`` stored as ``NAME.parquet`` under ``base_dir``."""
     return os.path.join(base_dir, f"{name}.parquet")
@@ -81,3 +54,16 @@ def spread(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
+
+
+def read_if_present(spark: SparkSession, path: str, ddl: str) -> DataFrame:
+    """The Parquet table at ``path``, or an empty one if nothing was written there yet.
+
+    Any other failure to read is raised.
+    """
+    try:
+        return spark.read.schema(ddl).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], ddl)

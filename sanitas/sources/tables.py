@@ -10,7 +10,3 @@ from sanitas.session import table_path
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read the Parquet table ``name`` kept as ``NAME.parquet`` in ``base_dir``."""
     return spark.read.parquet(table_path(base_dir, name))
-
-
-def read_tables(spark: SparkSession, base_dir: str, names) -> dict[str, DataFrame]:
-    return {n: read_table(spark, base_dir, n) for n in names}

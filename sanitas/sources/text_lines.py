@@ -14,7 +14,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sanitas.session import broadcast_if_small
 
 
 def scan_with_ids(lines: DataFrame, name_col: str = "feed_file", name=None) -> DataFrame:
@@ -37,7 +36,7 @@ def number_scanned_lines(scan: DataFrame, name_col: str = "feed_file") -> DataFr
         F.count(F.lit(1)).alias("_n"), F.min("_id").alias("_first")
     )
     earlier = Window.partitionBy("_path").orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = broadcast_if_small(
+    offsets = (
         splits.select("_path", "_start", "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
     )
     return scan.join(offsets, ["_path", "_start"]).select(

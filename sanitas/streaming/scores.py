@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sanitas.session import broadcast_if_small
 from sanitas.streaming.sinks import read_batches, start_with_partitions, write_batch
 
 TEXT_DDL = "surveyResponseId bigint, questionId bigint, response string"
@@ -41,11 +40,11 @@ class ScoreStream:
 
     def _marks(self) -> DataFrame:
         q = self.questions
-        free = broadcast_if_small(q.where(F.col("freeFormAnswer").isNotNull()).select(
+        free = (q.where(F.col("freeFormAnswer").isNotNull()).select(
             F.col("id").alias("questionId"), F.col("freeFormAnswer").alias("key")))
-        yes_no = broadcast_if_small(q.where(F.col("binaryAnswer").isNotNull()).select(
+        yes_no = (q.where(F.col("binaryAnswer").isNotNull()).select(
             F.col("id").alias("questionId"), F.col("binaryAnswer").alias("key")))
-        choice = broadcast_if_small(q.where(F.col("correctOptionId").isNotNull()).select(
+        choice = (q.where(F.col("correctOptionId").isNotNull()).select(
             F.col("correctOptionId").alias("keyOptionId")))
         text = self._read("text", TEXT_DDL).dropDuplicates(["surveyResponseId", "questionId"])
         binary = self._read("binary", BINARY_DDL).dropDuplicates(["surveyResponseId", "questionId"])

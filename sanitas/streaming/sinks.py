@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sanitas.session import read_if_present
+
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     (
@@ -24,10 +26,7 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
 
 def read_batches(spark, path: str, ddl: str) -> DataFrame:
     """All batches written so far, ``batch_id`` included; empty when nothing was written yet."""
-    try:
-        return spark.read.schema(f"{ddl}, batch_id bigint").parquet(path)
-    except Exception:
-        return spark.createDataFrame([], f"{ddl}, batch_id bigint")
+    return read_if_present(spark, path, f"{ddl}, batch_id bigint")
 
 
 # Keeps stream state in RocksDB on executor disks, with incremental checkpoints,

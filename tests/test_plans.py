@@ -32,7 +32,8 @@ def test_no_row_at_a_time_python(spark, sf_small, job, uses_arrow):
 
 def test_dose_windows_are_cut_by_range_partition(spark, sf_small):
     plan = _plan(register.dose_intervals(spark, sf_small))
-    assert "rangepartitioning(person_id" in plan
+    # The stored range partitions are the groups, so a person's doses can lie in several.
+    assert "hashpartitioning(_pid" in plan and "hashpartitioning(person_id" not in plan
     assert "windowspecdefinition(_pid" in plan
 
 

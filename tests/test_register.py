@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from sanitas.operators.components import connected_components, star_links
 from sanitas.operators.sequence import previous_in_group
-from sanitas.plans import register
+from sanitas.plans import lab, register, survey
 from sanitas.plans.reference_sql import reference_sql
 from sanitas.sources.typed import TypeCheckError
 from tests.oracle import assert_same_rows, duckdb_rows
@@ -109,7 +109,7 @@ def test_delta_loader_matches_final_state(spark, sf_small, scratch):
     loader = register.DeltaLoader(spark, f"{scratch}/delta")
     loader.run(part.where(F.col("extract_date") <= F.lit(dates[10])))
     loader.run(part)
-    loader.load(part.where(F.col("extract_date") == F.lit(dates[-1])), dates[-1])  # harmless reload
+    loader.load(part.where(F.col("extract_date") == F.lit(dates[-1])), [dates[-1]])  # harmless reload
     expected = register.delta_load_result(part)
     got = loader.table()
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
@@ -263,3 +263,28 @@ def test_status_lifecycle_on_made_up_rows(spark, scratch):
         2: (1, 1, "Pending", "Pending", False, False),
         3: (2, 1, " completed ", None, True, False),
     }
+
+
+def test_bad_values_are_not_merged(spark, scratch):
+    # Made-up episode whose id is no number.
+    row = {c: None for c in register.EPISODE.column_names} | {"vaccination_id": "x1", "extract_date": dt.date(2022, 1, 1)}
+    ddl = register.EPISODE.ddl.replace("`vaccination_id` bigint", "`vaccination_id` string")
+    bad = spark.createDataFrame([tuple(row.values())], ddl)
+    table = register.VersionedTable(spark, f"{scratch}/table", register.EPISODE)
+    for stored in (table, register.DeltaLoader(spark, f"{scratch}/delta")):
+        with pytest.raises(TypeCheckError):
+            stored.run(bad)
+        assert stored.table().count() == 0
+
+
+def test_answers_follow_a_replaced_table(spark, sf_small, scratch):
+    for name in ("air_vaccine", "air_person", "air_episode", "air_status", "lab_lines", "question", "choice_option", "survey",
+                 "survey_response", "text_response", "binary_response", "choice_response"):
+        spark.read.parquet(f"{sf_small}/{name}.parquet").write.parquet(f"{scratch}/{name}.parquet")
+    jobs = {"air_vaccine": register.late_lookup_join, "lab_lines": lab.lab_report_ordered, "question": survey.score_free_form}
+    for name, job in jobs.items():
+        assert job(spark, scratch).count() > 0
+        kept = spark.read.parquet(f"{sf_small}/{name}.parquet").limit(0)
+        kept.write.mode("overwrite").parquet(f"{scratch}/{name}.parquet")
+        left = job(spark, scratch)
+        assert (left.where("vaccine_name is not null") if name == "air_vaccine" else left).count() == 0

@@ -1,4 +1,6 @@
-from sanitas.session import broadcast_if_small, checkpoint_root, run_folder, spread
+import pytest
+
+from sanitas.session import checkpoint_root, read_if_present, run_folder, spread
 
 
 def test_run_folders_are_unique_under_the_checkpoint_root(spark):
@@ -7,14 +9,14 @@ def test_run_folders_are_unique_under_the_checkpoint_root(spark):
     assert a != b and a.startswith(root) and b.startswith(root)
 
 
-def test_broadcast_only_below_the_row_limit(spark):
-    small = spark.range(10)
-    big = spark.range(100)
-    joined = spark.range(100).join(broadcast_if_small(small, max_rows=50), "id")
-    assert "BroadcastHashJoin" in joined._jdf.queryExecution().executedPlan().toString()
-    assert joined.count() == 10
-    hinted = spark.range(100).join(broadcast_if_small(big, max_rows=50), "id")
-    assert "ResolvedHint" not in hinted._jdf.queryExecution().analyzed().toString()
+def test_only_a_missing_table_reads_as_empty(spark, scratch):
+    assert read_if_present(spark, f"{scratch}/none", "id long").count() == 0
+    spark.range(3).write.parquet(f"{scratch}/some")
+    assert read_if_present(spark, f"{scratch}/some", "id long").count() == 3
+    with open(f"{scratch}/damaged.parquet", "w") as file:
+        file.write("no table")
+    with pytest.raises(Exception):
+        read_if_present(spark, f"{scratch}/damaged.parquet", "id long").collect()
 
 
 def test_spread_leaves_wide_inputs_alone(spark):
