@@ -25,11 +25,12 @@ from pyspark.sql import functions as F
 FITTED_TEXTS = 1_000
 FITTED_LENGTH = 20_000
 MOST_TERMS = 1_000
-# A term occurs in this share of the toxic texts, and this many times as often as in others.
-TERM_SHARE, TERM_RATIO = 0.02, 20
+# A term occurs in this share of the toxic texts, and so many times as often there as in others.
+TERM_SHARE, TERM_RATIO = 0.02, 12
 SHORTEST_TERM, LONGEST_TERM = 4, 24
-# Terms from this length on are also found with one edit after their first letter.
-MISSPELLED_FROM = 5
+# Terms from this length on are also found with one edit after their first letter;
+# stems, which match many words anyway, have to be longer.
+MISSPELLED_FROM, MISSPELLED_STEM_FROM = 5, 7
 # Words on either side of a term that can mark it as quoted.
 WINDOW = 6
 
@@ -84,7 +85,7 @@ class TermAutomaton:
             self._sets.append(positions)
             self._moves.append({})
             ended = [(self._ends[n], e) for n, e in positions if self._ends[n]]
-            ended = [(end[0], e) for end, e in ended if not e or end[1] >= MISSPELLED_FROM]
+            ended = [(stem, e) for (stem, size), e in ended if not e or size >= (MISSPELLED_STEM_FROM if stem else MISSPELLED_FROM)]
             self._whole.append(min((e for _, e in ended), default=None))
             self._stem.append(min((e for stem, e in ended if stem), default=None))
         return self._states[positions]
@@ -122,11 +123,11 @@ class ToxicityModel:
     """Terms, each with whether it is a stem, and the weights of their counts."""
 
     terms: dict[str, bool] = field(default_factory=dict)
-    weights: tuple[float, ...] = (-4.0, 0.0, 0.0, 0.0)
+    weights: tuple[float, ...] = (-4.0, 0.0, 0.0, 0.0, 0.0)
 
 
 class TermCounter:
-    """Counts a text's terms: used exactly, used misspelled, and quoted."""
+    """Counts a text's terms: used exactly, used misspelled, and quoted; and its words."""
 
     def __init__(self, terms: dict[str, bool]):
         self._automaton = TermAutomaton(terms)
@@ -136,7 +137,7 @@ class TermCounter:
         found = [self._automaton.edits(part) for part in _PART.findall(word)]
         return min((1 + edits for edits in found if edits is not None), default=0)
 
-    def counts(self, text: str | None) -> tuple[float, float, float]:
+    def counts(self, text: str | None) -> tuple[int, int, int, int]:
         words = (text or "").lower().split()
         known = self._known
         if len(known) > _REMEMBERED:
@@ -152,7 +153,7 @@ class TermCounter:
                 exact += 1
             else:
                 close += 1
-        return exact, close, quoted
+        return exact, close, quoted, len(words)
 
     @staticmethod
     def _is_quoted(words: list[str], at: int) -> bool:
@@ -163,27 +164,40 @@ class TermCounter:
         return opened and closed or bool(_REPORTING.intersection(w.strip(".,:;") for w in (*before, *after)))
 
 
-def _features(counts) -> np.ndarray:
-    """A constant, all terms used, the misspelled ones among them, and terms quoted.
+# What the weights are before any text is seen: misspelled terms weigh like
+# others unless labelled texts show that they turn up by chance.
+_PRIOR = np.array([-4.0, 2.0, 2.0, 0.2, 1.0])
 
-    Misspelled terms weigh like others unless labelled texts show otherwise.
-    """
-    exact, close, quoted = np.array(counts, dtype=float).reshape(-1, 3).T
-    return np.column_stack([np.ones(len(exact)), np.log1p(exact + close), np.log1p(close), np.log1p(quoted)])
+
+def _features(counts) -> np.ndarray:
+    """A constant, terms used exactly, misspelled and quoted, and terms used per hundred words."""
+    exact, close, quoted, words = np.array(counts, dtype=float).reshape(-1, 4).T
+    share = 100 * exact / (words + 50)
+    return np.column_stack([np.ones(len(exact)), *map(np.log1p, (exact, close, quoted, share))])
 
 
 def learn_terms(toxic: list[str], clean: list[str]) -> dict[str, bool]:
     """Words and stems that are frequent in toxic texts and rare in clean ones."""
 
-    def spread(texts: list[str]) -> tuple[Counter, Counter]:
-        starts, wholes = Counter(), Counter()
+    def spread(texts: list[str]) -> tuple[Counter, Counter, Counter]:
+        """Texts by the beginnings and by the whole words in them, and how often each word occurs."""
+        starts, wholes, uses = Counter(), Counter(), Counter()
         for text in texts:
-            words = {w[:LONGEST_TERM] for w in _PART.findall(text.lower()) if len(w) >= SHORTEST_TERM}
-            wholes.update(words)
+            words = Counter(w[:LONGEST_TERM] for w in _PART.findall(text.lower()) if len(w) >= SHORTEST_TERM)
+            uses.update(words)
+            wholes.update(words.keys())
             starts.update({w[:n] for w in words for n in range(SHORTEST_TERM, len(w) + 1)})
-        return starts, wholes
+        return starts, wholes, uses
+
+    def beginnings(uses: Counter) -> Counter:
+        out: Counter = Counter()
+        for word, n in uses.items():
+            for size in range(SHORTEST_TERM, len(word) + 1):
+                out[word[:size]] += n
+        return out
 
-    (starts, wholes), (clean_starts, clean_wholes) = spread(toxic), spread(clean)
+    (starts, wholes, uses), (_, _, clean_uses) = spread(toxic), spread(clean)
+    start_uses, clean_start_uses = beginnings(uses), beginnings(clean_uses)
     least = max(3, TERM_SHARE * len(toxic))
     scale = TERM_RATIO * len(toxic) / max(1, len(clean))
 
@@ -195,9 +209,9 @@ def learn_terms(toxic: list[str], clean: list[str]) -> dict[str, bool]:
         if n < least or any(found.get(start[:i]) for i in range(SHORTEST_TERM, len(start))):
             continue
         # A stem ends where its words part; a whole word hardly ever goes on.
-        if wholes[start] >= 0.8 * n and wholes[start] > scale * clean_wholes[start]:
+        if wholes[start] >= 0.8 * n and uses[start] > scale * clean_uses[start]:
             found[start] = False
-        elif longer[start] < 0.8 * n and n > scale * clean_starts[start]:
+        elif longer[start] < 0.8 * n and start_uses[start] > scale * clean_start_uses[start]:
             found[start] = True
 
     # Copies of one text repeat its other words too, but always before the same next word.
@@ -213,12 +227,12 @@ def learn_terms(toxic: list[str], clean: list[str]) -> dict[str, bool]:
 
 
 def fit_weights(counts: np.ndarray, toxic: np.ndarray, rounds: int = 25) -> tuple[float, ...]:
-    """Logistic regression with a small penalty, by Newton's method."""
-    x, weights = _features(counts), np.zeros(4)
-    penalty = np.diag([0.01, 0.1, 0.1, 0.1])
+    """Logistic regression with a small penalty for leaving the prior, by Newton's method."""
+    x, weights = _features(counts), _PRIOR
+    penalty = np.diag([0.01, 0.1, 0.1, 0.1, 0.1])
     for _ in range(rounds):
         p = 1 / (1 + np.exp(-x @ weights))
-        slope = x.T @ (toxic - p) - penalty @ weights
+        slope = x.T @ (toxic - p) - penalty @ (weights - _PRIOR)
         weights = weights + np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + penalty, slope)
     return tuple(map(float, weights))
 
