@@ -109,23 +109,38 @@ def trigram_index(texts: DataFrame, trigrams: list[str]) -> DataFrame:
     return lowered.select(F.explode(held).alias("trigram"), "key")
 
 
-def _matches(texts: DataFrame, rule: SecretRule, order: int) -> DataFrame:
-    """Spans of one rule: offsets are running sums over the pieces between and inside matches."""
-    whole = texts.where(F.rlike("text", F.lit(rule.pattern))).select(
-        "key",
-        F.arrays_zip(
-            F.transform(F.split("text", rule.pattern, -1), F.length).alias("gap"),
-            F.regexp_extract_all("text", F.lit(rule.pattern), F.lit(0)).alias("match"),
-        ).alias("parts"),
-    )
-    parts = whole.select("key", F.posexplode("parts").alias("at", "part")).where("part.match is not null")
-    size = F.length("part.match")
-    end = F.sum(F.col("part.gap") + size).over(Window.partitionBy("key").orderBy("at"))
-    value = F.regexp_extract("part.match", rule.pattern, rule.group)
+def _matches(texts: DataFrame, rules: dict[int, SecretRule]) -> DataFrame:
+    """Spans of all ``rules``, by their order, in one pass over ``texts``.
+
+    ``texts`` has a column ``rules`` with those to search each text for.
+    Offsets are running sums over the pieces between and inside matches.
+    """
+
+    def parts(order: int, rule: SecretRule) -> Column:
+        matches = F.transform(
+            F.regexp_extract_all("text", F.lit(rule.pattern), F.lit(0)),
+            lambda m: F.struct(
+                F.length(m).alias("size"), F.length(F.regexp_extract(m, rule.pattern, rule.group)).alias("value")
+            ),
+        )
+        gaps = F.transform(F.split("text", rule.pattern, -1), F.length)
+        wanted = F.array_contains("rules", order) & F.rlike("text", F.lit(rule.pattern))
+        return F.struct(
+            F.lit(order).alias("order"),
+            F.lit(rule.kind).alias("kind"),
+            F.when(wanted, F.arrays_zip(gaps.alias("gap"), matches.alias("match"))).alias("parts"),
+        )
+
+    searched = texts.select("key", F.explode(F.array(*(parts(i, rule) for i, rule in rules.items()))).alias("found"))
+    each = searched.select("key", "found.order", "found.kind", F.posexplode("found.parts").alias("at", "part"))
+    size = F.col("part.match.size")
+    end = F.sum(F.col("part.gap") + size).over(Window.partitionBy("key", "order").orderBy("at"))
+    least = F.element_at(F.create_map(*(F.lit(x) for i, r in rules.items() for x in (i, r.min_length))), F.col("order"))
     return (
-        parts.select("key", (end - size).alias("start"), end.alias("end"), F.length(value).alias("length"))
-        .where(F.col("length") >= rule.min_length)
-        .select("key", F.lit(order).alias("order"), F.lit(rule.kind).alias("kind"), "start", "end")
+        each.where("part.match is not null")
+        .select("key", "order", "kind", (end - size).alias("start"), end.alias("end"), F.col("part.match.value").alias("value"))
+        .where(F.col("value") >= least)
+        .drop("value")
     )
 
 
@@ -146,17 +161,17 @@ def secret_spans(docs: DataFrame, rules: list[SecretRule], id_col: str = "doc_id
     queries = [trigram_query(rule.pattern) for rule in rules]
     trigrams = sorted({t for query in queries for clause in query for option in clause for t in option})
     found = []
-    if trigrams:
+    indexed = {i: rule for i, rule in enumerate(rules) if queries[i]}
+    if indexed:
         held = trigram_index(texts, trigrams).groupBy("key").agg(F.collect_set("trigram").alias("held"))
-        fits = [F.when(_fulfils("held", q), F.lit(i)) for i, q in enumerate(queries) if q]
-        wanted = held.select("key", F.array_compact(F.array(*fits)).alias("rules")).where(F.size("rules") > 0)
-        candidates = texts.join(wanted, "key").groupBy("key").agg(F.first("text").alias("text"), F.first("rules").alias("rules"))
-    for i, (rule, query) in enumerate(zip(rules, queries)):
-        if query:
-            found.append(_matches(candidates.where(F.array_contains("rules", i)), rule, i))
-        else:
-            hits = texts.where(F.rlike("text", F.lit(rule.pattern))).dropDuplicates(["key"])
-            found.append(_matches(hits, rule, i))
+        fits = F.array_compact(F.array(*(F.when(_fulfils("held", queries[i]), F.lit(i)) for i in indexed)))
+        wanted = held.select("key", fits.alias("rules")).where(F.size("rules") > 0)
+        found.append(_matches(texts.join(wanted, "key").dropDuplicates(["key"]), indexed))
+    others = {i: rule for i, rule in enumerate(rules) if not queries[i]}
+    if others:
+        hit = reduce(Column.__or__, (F.rlike("text", F.lit(rule.pattern)) for rule in others.values()))
+        hits = texts.where(hit).dropDuplicates(["key"])
+        found.append(_matches(hits.withColumn("rules", F.array(*map(F.lit, others))), others))
     return reduce(DataFrame.unionByName, found)
 
 
