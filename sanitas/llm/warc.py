@@ -47,7 +47,11 @@ def split_headers(block: bytes) -> tuple[str, dict[str, str], bytes]:
 
 def page_text(page: str) -> str:
     """The visible text of a page, one line for each block, without empty lines."""
-    text = _TAG.sub("", _BREAK.sub("\n", _HIDDEN.sub(" ", page)))
+    return _shown_text(_HIDDEN.sub(" ", page))
+
+
+def _shown_text(shown: str) -> str:
+    text = _TAG.sub("", _BREAK.sub("\n", shown))
     lines = (line.strip() for line in _SPACES.sub(" ", html.unescape(text)).split("\n"))
     return "\n".join(filter(None, lines))
 
@@ -84,7 +88,7 @@ def derived_records(record: bytes | None) -> list[tuple]:
     made = []
     for kind, content_type, text in (
         ("metadata", "application/json", json.dumps(about, ensure_ascii=False)),
-        ("conversion", "text/plain; charset=utf-8", page_text(page)),
+        ("conversion", "text/plain; charset=utf-8", _shown_text(shown)),
     ):
         content = text.encode("utf-8", "replace")
         source_id, target, date = source["warc-record-id"], source.get("warc-target-uri", ""), source.get("warc-date", "")
