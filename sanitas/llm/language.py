@@ -165,6 +165,7 @@ def fit_languages(docs: DataFrame, tokenizer_dir: str, id_col: str = "doc_id", t
 
     Of each language about ``FITTED_TEXTS`` texts are used, picked by a hash
     of their ids; those that are null or longer than ``FITTED_LENGTH`` are not.
+    The number of languages has to be small, as the driver holds the pieces of all.
     """
     model = vocabulary_model(tokenizer_dir)
     known = docs.where(F.col(lang_col).isNotNull())
@@ -173,7 +174,7 @@ def fit_languages(docs: DataFrame, tokenizer_dir: str, id_col: str = "doc_id", t
     texts = (
         known.where(F.length(text_col) <= FITTED_LENGTH)
         .select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"), place.alias("place"))
-        .join(counts, "lang")
+        .join(F.broadcast(counts), "lang")
         .where(F.col("place") * F.col("n") < FITTED_TEXTS)
         .select("lang", "text")
     )
