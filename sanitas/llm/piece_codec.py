@@ -32,21 +32,35 @@ class PieceCodec:
 
     def __init__(self, model: bytes):
         self._source = sentencepiece.SentencePieceProcessor(model_proto=model)
-        self._trie = backward_trie(model)
         self._surface = [self._source.id_to_piece(i) for i in range(self._source.get_piece_size())]
         self._bytes = {i: bytes([int(s[3:5], 16)]) for i, s in enumerate(self._surface) if self._source.is_byte(i)}
         self._byte_ids = {b[0]: i for i, b in self._bytes.items()}
         self._decoded = [self._bytes.get(i, s.encode()) for i, s in enumerate(self._surface)]
-        self._apart: dict[int, bool] = {}
+        # For each piece the pieces on its left met so far, and whether the encoder leaves the two apart.
+        self._apart: list[dict[int, bool]] = [{} for _ in self._surface]
+        self._judged = 0
         self._known: dict[str, bytes] = {}
+        self._children = self._branches(backward_trie(model))
+
+    def _branches(self, node: dict) -> dict[str, tuple[dict, int, dict[int, bool] | None]]:
+        """For each character that a trie node goes on with: what follows, and the piece there with its neighbours."""
+        out = {}
+        for char, child in node.items():
+            if char != END:
+                piece = child.get(END, -1)
+                out[char] = self._branches(child), piece, None if piece < 0 else self._apart[piece]
+        return out
 
     def _stay_apart(self, left: int, right: int) -> bool:
-        if len(self._apart) > 4 * _REMEMBERED:
-            self._apart.clear()
+        if self._judged > 4 * _REMEMBERED:
+            self._judged = 0
+            for neighbours in self._apart:
+                neighbours.clear()
         text = self._surface[right] if left < 0 else self._surface[left] + self._surface[right]
         # A line break merges with nothing; it and the mark before it come first.
         apart = self._source.encode("\n" + text)[2:] == [i for i in (left, right) if i >= 0]
-        self._apart[left << 32 | right] = apart
+        self._apart[right][left] = apart
+        self._judged += 1
         return apart
 
     def _last_piece(self, word: str, end: int, last: list) -> tuple[int, int]:
@@ -54,11 +68,12 @@ class PieceCodec:
 
         At most one piece fits behind the best path of the text before it.
         """
-        node, at, known = self._trie, end - 1, self._apart
-        while at >= 0 and (node := node.get(word[at])) is not None:
-            if (piece := node.get(END)) is not None:
+        children, at = self._children, end - 1
+        while at >= 0 and (branch := children.get(word[at])) is not None:
+            children, piece, neighbours = branch
+            if neighbours is not None:
                 left = last[at][1]
-                apart = known.get(left << 32 | piece)
+                apart = neighbours.get(left)
                 if apart or apart is None and self._stay_apart(left, piece):
                     return at, piece
             at -= 1
