@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sanitas.operators.components import connected_components, star_links
@@ -412,6 +412,70 @@ def coverage_by_postcode(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def vaccinations_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per year and age group of the schedule: current episodes, distinct people and the daily average.
+
+    Episodes are counted per person and day before people are looked up, so
+    one person with very many episodes reaches the join as few rows.  Ages are
+    completed years; without a usable date of birth the group is ``unknown``.
+    """
+    given, dob = F.col("vaccination_date"), F.col("dob")
+    daily = current_episodes(spark, data_dir).where(given.isNotNull()).groupBy("person_id", "vaccination_date").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    before_birthday = F.struct(F.month(given), F.dayofmonth(given)) < F.struct(F.month(dob), F.dayofmonth(dob))
+    age = F.year(given) - F.year(dob) - before_birthday.cast("int")
+    group = F.when(dob.isNull() | (dob > given), "unknown").when(age < 1, "0")
+    for oldest, name in ((3, "1-3"), (11, "4-11"), (13, "12-13"), (16, "14-16"), (64, "17-64")):
+        group = group.when(age <= oldest, name)
+    people = current_people(spark, data_dir).select("person_id", "dob")
+    return (
+        daily.join(people, "person_id", "left")
+        .groupBy(F.year(given).alias("year"), group.otherwise("65+").alias("age_group"))
+        .agg(F.sum("n").alias("episodes"), F.count_distinct("person_id").alias("people"))
+        .withColumn("daily_average", F.col("episodes") / 365)
+    )
+
+
+def vaccine_schedule_gaps(spark: SparkSession, data_dir: str, as_of: str = "2023-12-31") -> DataFrame:
+    """Per person and multi-dose vaccine: doses given until ``as_of``, the next one due and whether it is overdue."""
+    schedule = read_table(spark, data_dir, "air_schedule")
+    day = F.lit(as_of).cast("date")
+    doses = (
+        current_episodes(spark, data_dir)
+        .where(F.col("vaccination_date") <= day)
+        .groupBy("person_id", "vaccine_id")
+        .agg(F.count(F.lit(1)).alias("doses"), F.max("vaccination_date").alias("last_date"))
+        .join(schedule.select("vaccine_id").distinct(), "vaccine_id", "left_semi")
+        .withColumn("dose_number", F.col("doses") + 1)
+    )
+    due = F.date_add("last_date", F.col("due_days").cast("int"))
+    steps = schedule.select("vaccine_id", "dose_number", "due_days", F.col("dose_number").alias("next_dose"))
+    return doses.join(steps, ["vaccine_id", "dose_number"], "left").select(
+        "person_id", "vaccine_id", "doses", "last_date", "next_dose", due.alias("due_date"),
+        F.coalesce(due < day, F.lit(False)).alias("overdue"),
+    )
+
+
+def person_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every period in which a person's details stayed the same, with its first day and the day after its last.
+
+    Rows are reduced to one version per person and extract first, so a
+    person's window holds at most as many rows as there are extracts.
+    """
+    people = typed_select(read_table(spark, data_dir, PERSON.source), PERSON)
+    details = [c for c in PERSON.column_names if c not in ("person_id", "extract_date")]
+    versions = people.groupBy("person_id", "extract_date").agg(F.max(F.struct(*details)).alias("details"))
+    in_order = Window.partitionBy("person_id").orderBy("extract_date")
+    opened = versions.withColumn("before", F.lag("details").over(in_order)).where(
+        ~F.col("details").eqNullSafe(F.col("before"))
+    )
+    return opened.select(
+        "person_id", "details.*", F.col("extract_date").alias("valid_from"),
+        F.lead("extract_date").over(in_order).alias("valid_to"),
+    )
+
+
 def busiest_sites(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """The k sites with the most current episodes, ties kept."""
     episodes = current_episodes(spark, data_dir).where(F.col("site").isNotNull())

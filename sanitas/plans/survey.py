@@ -321,6 +321,32 @@ def cross_survey_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def question_discrimination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per question, how a right answer correlates with the share of right answers to the rest of the questionnaire.
+
+    A negative value hints at a wrong answer key.  Answers that are the only
+    one of their response, or name no response, are left out.
+    """
+    model = load_model(spark, data_dir)
+    options = model["MultipleChoiceOption"].select("questionId", F.col("optionId").alias("response"))
+    keys = model["MultipleChoiceAnswer"]
+    chosen = model["MultipleChoiceResponse"].join(options, "response").join(keys, "questionId").select(
+        "surveyResponseId", "questionId", (F.col("response") == F.col("optionId")).cast("int").alias("is_correct")
+    )
+    typed = _free_form_marks(model).unionByName(_binary_marks(model)).select(*chosen.columns)
+    marks = typed.unionByName(chosen)
+    totals = marks.groupBy("surveyResponseId").agg(F.count(F.lit(1)).alias("n"), F.sum("is_correct").alias("correct"))
+    rest = (F.col("correct") - F.col("is_correct")) / (F.col("n") - 1)
+    scored = marks.join(totals.where("n > 1"), "surveyResponseId").select("questionId", "is_correct", rest.alias("rest"))
+    varies = (F.min("is_correct") < F.max("is_correct")) & (F.min("rest") < F.max("rest"))
+    spread = F.stddev_pop("is_correct") * F.stddev_pop("rest")
+    return scored.groupBy("questionId").agg(
+        F.count(F.lit(1)).alias("marks"),
+        F.avg("is_correct").alias("correct_rate"),
+        F.when(varies, F.round(F.try_divide(F.covar_pop("is_correct", "rest"), spread), 6)).alias("discrimination"),
+    )
+
+
 def question_difficulty(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per keyed question and answer type: answers, correct answers and their rate."""
     marks = answer_marks_of(load_model(spark, data_dir)).where(F.col("questionId").isNotNull())

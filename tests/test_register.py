@@ -23,6 +23,9 @@ SQL_CHECKED = [
     "late_lookup_join",
     "daily_vaccinations",
     "coverage_by_postcode",
+    "vaccinations_by_age",
+    "vaccine_schedule_gaps",
+    "person_history",
     "busiest_sites",
     "lot_usage",
     "dose_intervals",

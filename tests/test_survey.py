@@ -15,6 +15,7 @@ SQL_CHECKED = [
     "unanswered_responses",
     "cross_survey_answers",
     "question_difficulty",
+    "question_discrimination",
     "option_popularity",
     "survey_results",
     "top_respondents",
