@@ -29,6 +29,20 @@ URL_RULES = [
 TOXIC_SCORE = 0.3
 # Rows of one fold are kept out of learning, to measure on: (folds, the one kept out).
 TOXICITY_FOLDS, LANGUAGE_FOLDS = (4, 2), (5, 0)
+# A private key reaches from its first line to its last.  If that is missing, it
+# reaches over the header fields and base64 lines that follow; line breaks may be
+# escaped or spaces.  All repeats are possessive, so long keys need no stack.
+_KEY_NAME = "[A-Z0-9 ]*PRIVATE KEY(?: BLOCK)?-----"
+_KEY_BREAK = r"(?:\r?\n|(?:\\r)?\\n)[ \t>]*+"
+_KEY_FIELD = rf"{_KEY_BREAK}(?:Proc-Type|DEK-Info|Version|Comment|Charset|Hash|MessageID):[^\r\n\\]{{0,200}}+"
+_KEY_LINE = rf"{_KEY_BREAK}[A-Za-z0-9+/=]++(?![^\r\n\\\"'])"
+_KEY_REST = " ++(?=[A-Za-z]*+[0-9+/=])[A-Za-z0-9+/=]{1,23}+(?![A-Za-z0-9+/=])"
+_KEY_RUN = rf"""(?:\\[nr]|[ \t\r\n>"'+,])*+[A-Za-z0-9+/=]{{24,}}+(?:{_KEY_REST})?+"""
+PRIVATE_KEY = (
+    f"-----BEGIN {_KEY_NAME}(?:"
+    f"(?:[^-]++|-(?!----(?:BEGIN|END) ))*+-----END {_KEY_NAME}"
+    f"|(?:{_KEY_FIELD})*+(?:{_KEY_LINE}|{_KEY_RUN})*+)"
+)
 # Kinds of secrets; the first ones are the base that is counted.
 BASE_RULES = 3
 SECRET_RULES = [
@@ -40,7 +54,7 @@ SECRET_RULES = [
     ),
     SecretRule("access", "AKIA[A-Z0-9]+", min_length=16),
     SecretRule("hex", "[0-9a-f]{32,}", min_length=32),
-    SecretRule("private_key", "-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    SecretRule("private_key", PRIVATE_KEY),
     SecretRule("access_token", "gh[pousr]_[A-Za-z0-9]{36,}"),
     SecretRule("web_token", r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+"),
 ]
