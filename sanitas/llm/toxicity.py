@@ -28,13 +28,16 @@ MOST_TERMS = 1_000
 # A term occurs in this share of the toxic texts, and so many times as often there as in others.
 TERM_SHARE, TERM_RATIO = 0.02, 12
 SHORTEST_TERM, LONGEST_TERM = 4, 24
-# Terms from this length on are also found with one edit after their first letter;
-# stems, which match many words anyway, have to be longer.
-MISSPELLED_FROM, MISSPELLED_STEM_FROM = 5, 7
+# Terms from this length on are also found with one edit.  Stems have to be longer
+# to match the beginning of a word so, unless a digit or symbol shows the edit.
+MISSPELLED_FROM, MISSPELLED_STEM_FROM = 4, 7
 # Words on either side of a term that can mark it as quoted.
 WINDOW = 6
 
 _PART = re.compile(r"[^\W\d_]+")
+# What stands around words: punctuation, and any symbols.
+_PUNCTUATION = ".,:;!?…'’‘()[]{}<>-–—_\"“”„«»‹›"
+_AROUND = re.compile(r"^[\W_]+|[\W_]+$")
 _QUOTES = frozenset("\"“”„«»‹›")
 # Words that report what somebody else said, in English, German, French and Spanish.
 _REPORTING = frozenset(
@@ -47,13 +50,16 @@ _REMEMBERED = 600_000
 class TermAutomaton:
     """The words within one edit of a lexicon's terms; a stem also matches longer words.
 
-    A state is a set of trie positions, each with the edits spent so far.
+    A state is a set of trie positions, each with the edit made so far: none, one
+    that a digit or symbol in the word shows, or one among letters.
     """
 
-    def __init__(self, terms: dict[str, bool]):
-        """``terms`` maps each term to whether it is a stem."""
+    _SHOWN, _AMONG_LETTERS = 1, 2
+
+    def __init__(self, terms: dict[str, bool], crowded: frozenset[str] = frozenset()):
+        """``terms`` maps each term to whether it is a stem; in ``crowded`` ones only a digit or symbol shows an edit."""
         self._children: list[dict[str, int]] = [{}]
-        self._ends: list[tuple[bool, int] | None] = [None]
+        self._ends: list[tuple[bool, int, bool] | None] = [None]
         self._reach = [0]
         for term, stem in sorted(terms.items()):
             node = 0
@@ -66,7 +72,7 @@ class TermAutomaton:
                     self._reach.append(0)
                 node = self._children[node][char]
             self._reach[node] = max(self._reach[node], len(term))
-            self._ends[node] = (stem, len(term))
+            self._ends[node] = (stem, len(term), term in crowded)
         self._states: dict[frozenset, int] = {}
         self._sets: list[frozenset] = []
         self._moves: list[dict[str, int]] = []
@@ -77,27 +83,32 @@ class TermAutomaton:
 
     def _state(self, positions: frozenset) -> int:
         """The number of a state; skipping a character of the term costs an edit."""
-        skipped = {(child, 1) for node, edits in positions if node and not edits and self._reach[node] >= MISSPELLED_FROM
+        skipped = {(child, self._AMONG_LETTERS) for node, edit in positions if not edit and self._reach[node] >= MISSPELLED_FROM
                    for child in self._children[node].values()}
         positions = positions | skipped
         if positions not in self._states:
             self._states[positions] = len(self._sets)
             self._sets.append(positions)
             self._moves.append({})
-            ended = [(self._ends[n], e) for n, e in positions if self._ends[n]]
-            ended = [(stem, e) for (stem, size), e in ended if not e or size >= (MISSPELLED_STEM_FROM if stem else MISSPELLED_FROM)]
-            self._whole.append(min((e for _, e in ended), default=None))
-            self._stem.append(min((e for stem, e in ended if stem), default=None))
+            ended = [(*self._ends[n], edit) for n, edit in positions if self._ends[n]]
+            ended = [
+                (stem, size, edit) for stem, size, crowded, edit in ended
+                if not edit or size >= MISSPELLED_FROM and not (crowded and edit == self._AMONG_LETTERS)
+            ]
+            begun = [edit for stem, size, edit in ended if stem and (edit < self._AMONG_LETTERS or size >= MISSPELLED_STEM_FROM)]
+            self._whole.append(min((min(edit, 1) for *_, edit in ended), default=None))
+            self._stem.append(min((min(edit, 1) for edit in begun), default=None))
         return self._states[positions]
 
     def _move(self, state: int, char: str) -> int:
         out = set()
-        for node, edits in self._sets[state]:
+        made = self._AMONG_LETTERS if char.isalpha() else self._SHOWN
+        for node, edit in self._sets[state]:
             if char in self._children[node]:
-                out.add((self._children[node][char], edits))
-            if node and not edits and self._reach[node] >= MISSPELLED_FROM:
-                out.add((node, 1))
-                out.update((child, 1) for child in self._children[node].values())
+                out.add((self._children[node][char], edit))
+            if not edit and self._reach[node] >= MISSPELLED_FROM:
+                out.add((node, made))
+                out.update((child, made) for child in self._children[node].values())
         new = self._moves[state][char] = self._state(frozenset(out)) if out else -1
         return new
 
@@ -120,22 +131,31 @@ class TermAutomaton:
 
 @dataclass
 class ToxicityModel:
-    """Terms, each with whether it is a stem, and the weights of their counts."""
+    """Terms, each with whether it is a stem, the weights of their counts, and what ``learn_lookalikes`` tells of them."""
 
     terms: dict[str, bool] = field(default_factory=dict)
     weights: tuple[float, ...] = (-4.0, 0.0, 0.0, 0.0, 0.0)
+    lookalikes: frozenset[str] = frozenset()
+    crowded: frozenset[str] = frozenset()
 
 
 class TermCounter:
     """Counts a text's terms: used exactly, used misspelled, and quoted; and its words."""
 
-    def __init__(self, terms: dict[str, bool]):
-        self._automaton = TermAutomaton(terms)
+    def __init__(self, terms: dict[str, bool], lookalikes: frozenset[str] = frozenset(), crowded: frozenset[str] = frozenset()):
+        """``lookalikes`` are words of their own, however close to a term."""
+        self._automaton = TermAutomaton(terms, crowded)
+        self._lookalikes = lookalikes
         self._known: dict[str, int] = {}
 
     def _look_up(self, word: str) -> int:
-        found = [self._automaton.edits(part) for part in _PART.findall(word)]
-        return min((1 + edits for edits in found if edits is not None), default=0)
+        parts = set(_PART.findall(word))
+        if word not in parts:
+            # A digit or symbol can stand for a letter, also for the first or last one.
+            parts |= {word.strip(_PUNCTUATION), _AROUND.sub("", word)}
+        found = [(part, self._automaton.edits(part)) for part in parts]
+        close = any(edits and _AROUND.sub("", part) not in self._lookalikes for part, edits in found)
+        return 1 if any(edits == 0 for _, edits in found) else 2 * close
 
     def counts(self, text: str | None) -> tuple[int, int, int, int]:
         words = (text or "").lower().split()
@@ -172,7 +192,7 @@ _PRIOR = np.array([-4.0, 2.0, 2.0, 0.2, 1.0])
 def _features(counts) -> np.ndarray:
     """A constant, terms used exactly, misspelled and quoted, and terms used per hundred words."""
     exact, close, quoted, words = np.array(counts, dtype=float).reshape(-1, 4).T
-    share = 100 * exact / (words + 50)
+    share = 100 * (exact + close) / (words + 50)
     return np.column_stack([np.ones(len(exact)), *map(np.log1p, (exact, close, quoted, share))])
 
 
@@ -226,6 +246,32 @@ def learn_terms(toxic: list[str], clean: list[str]) -> dict[str, bool]:
     return {term: found[term] for term in sorted(used, key=lambda term: (-used[term], term))[:MOST_TERMS]}
 
 
+def learn_lookalikes(terms: dict[str, bool], toxic: list[str], clean: list[str]) -> tuple[frozenset[str], frozenset[str]]:
+    """Words one edit from a term that are no misspellings, and terms with too many of them.
+
+    The words are those that several clean texts use, and that are not as
+    typical of toxic ones as a term has to be.  Words of a single clean text tell how often texts not
+    seen yet hold further ones; where that is not rare beside the term's own
+    use in toxic texts, a word close to the term says nothing.
+    """
+    automaton = TermAutomaton(terms)
+    bad, good = ([set(_PART.findall(text.lower())) for text in texts] for texts in (toxic, clean))
+    bad_texts, good_texts = (Counter(w for words in texts for w in words) for texts in (bad, good))
+    uses = Counter(
+        term for words in bad
+        for term in terms.keys() & {w[:n] for w in words for n in range(SHORTEST_TERM, min(len(w), LONGEST_TERM) + 1)}
+    )
+    scale = TERM_RATIO * len(toxic) / max(1, len(clean))
+    near = [w for w, n in good_texts.items() if bad_texts[w] <= scale * n and automaton.edits(w) == 1]
+    single = [w for w in near if good_texts[w] == 1]
+    crowded = set()
+    for term, stem in terms.items():
+        alone = TermAutomaton({term: stem})
+        if scale * sum(alone.edits(w) == 1 for w in single) > uses[term]:
+            crowded.add(term)
+    return frozenset(w for w in near if good_texts[w] > 1), frozenset(crowded)
+
+
 def fit_weights(counts: np.ndarray, toxic: np.ndarray, rounds: int = 25) -> tuple[float, ...]:
     """Logistic regression with a small penalty for leaving the prior, by Newton's method."""
     x, weights = _features(counts), _PRIOR
@@ -256,10 +302,12 @@ def fit_toxicity(
     toxic = sample["label"].to_numpy() == 1
     if not toxic.any():
         return ToxicityModel()
-    terms = learn_terms(sample["text"][toxic].to_list(), sample["text"][~toxic].to_list())
-    counter = TermCounter(terms)
+    texts = sample["text"][toxic].to_list(), sample["text"][~toxic].to_list()
+    terms = learn_terms(*texts)
+    near = learn_lookalikes(terms, *texts)
+    counter = TermCounter(terms, *near)
     counts = np.array([counter.counts(text) for text in sample["text"]])
-    return ToxicityModel(terms, fit_weights(counts, toxic))
+    return ToxicityModel(terms, fit_weights(counts, toxic), *near)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> DataFrame:
@@ -271,7 +319,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text"
 
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        counter = TermCounter(model.terms)
+        counter = TermCounter(model.terms, model.lookalikes, model.crowded)
         for texts in batches:
             x = _features([counter.counts(text) for text in texts])
             yield pd.Series(1 / (1 + np.exp(-x @ np.array(model.weights))))

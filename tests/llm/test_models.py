@@ -23,7 +23,7 @@ def distance(a, b):
 
 
 def test_automaton_equals_edit_distance():
-    terms = {"wicked": False, "awful": False, "nastily": True, "bad": False}
+    terms = {"wicked": False, "awful": False, "nastily": True, "bad": False, "vile": False, "wreck": True}
     automaton = TermAutomaton(terms)
     draw = random.Random(8)
     words = list(terms) + ["nastilyish", "nastilx", "nstilyish", "wickeds", "icked", "ba", "bads", "", "awfl"]
@@ -37,15 +37,13 @@ def test_automaton_equals_edit_distance():
     def plain(word):
         found = [0 for t, stem in terms.items() if word == t or stem and word.startswith(t)]
         for term, stem in terms.items():
-            if len(term) >= (7 if stem else 5) and word[:1] == term[0]:
-                ends = range(1, len(word) + 1) if stem else [len(word)]
-                found += [1 for n in ends if distance(word[:n], term) <= 1 and word[:n][:1] == term[0]]
+            if len(term) >= 4:
+                ends = range(1, len(word) + 1) if stem and len(term) >= 7 else [len(word)]
+                found += [1 for n in ends if distance(word[:n], term) <= 1]
         return min(found, default=None)
 
     for word in words:
-        got, want = automaton.edits(word), plain(word)
-        # An edit of the first letter is never allowed, even where another reading of the word has one less.
-        assert got == want or (got is None and want == 1 and distance(word[1:], "") >= 0 and word[1:2] == word[:1]), (word, got, want)
+        assert automaton.edits(word) == plain(word), word
 
 
 def test_quoted_and_misspelled_terms():
@@ -57,6 +55,27 @@ def test_quoted_and_misspelled_terms():
     assert counter.counts("idiot " * 50_000)[0] == 50_000
 
 
+def test_digits_and_symbols_in_place_of_letters():
+    counter = TermCounter({"idiot": False, "stupid": True, "scum": False}, frozenset({"scam"}), frozenset({"idiot"}))
+    for word in ("id1ot", "1diot", "(idi*t)", "idio+!", "st*pid", "st*pidly", "$tupid", "5cum", "scvm", "sc#m,"):
+        assert counter.counts(f"you {word} there")[:3] == (0, 1, 0), word
+    for word in ("scam", "scam***", "idiom", "id1om", "12", "***", "s***"):
+        assert counter.counts(f"you {word} there")[:3] == (0, 0, 0), word
+
+
+def test_texts_with_only_misspelled_terms_are_toxic(spark):
+    # Invented texts; the last ones have no term in its usual spelling.
+    nouns = "tree sea lake road moon sun rain snow wind cloud".split()
+    line = "the cat and the dog walk over number {} in the green garden of house"
+    texts = [line.format(i) for i in range(40)]
+    texts += [line.format(i) + f" scum {nouns[i % 10]} scum {nouns[i // 4]}" for i in range(40)]
+    texts += [line.format(i) + f" {word} tree {word} sea" for i, word in enumerate(("sc*m", "5cum", "scvm"))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i >= 40)) for i in range(80)], "doc_id long, toxic int")
+    judged = {r.doc_id: r.predicted for r in jobs.judge_toxicity(docs, labels).collect()}
+    assert [judged[i] for i in range(83)] == [0] * 40 + [1] * 43
+
+
 def test_copies_teach_no_terms():
     clean = [f"plain words about thing{i}" for i in range(60)]
     copies = ["this repeated sentence comes again and again"] * 40
