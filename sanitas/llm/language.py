@@ -16,13 +16,13 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sanitas.llm.pieces import END, MARK, backward_trie, vocabulary_model, walk_prefixes
 
 UNDETERMINED = "und"
-# The model is fitted on about this many texts of each language, none longer
+# The model is fitted on at most this many texts of each language, none longer
 # than the given number of characters, in so many rounds.
 FITTED_TEXTS = 300
 FITTED_LENGTH = 20_000
@@ -160,24 +160,32 @@ def _scorer(model: bytes, weights: bytes) -> LanguageScorer:
     return LanguageScorer(backward_trie(model), table)
 
 
+def first_of_each(rows: DataFrame, group: str, order: str, most: int) -> DataFrame:
+    """The ``most`` first rows of each group; up to 1,000, Spark leaves out others before it shuffles."""
+    rank = F.row_number().over(Window.partitionBy(group).orderBy(order))
+    return rows.withColumn("rank", rank).where(F.col("rank") <= most).drop("rank")
+
+
 def fit_languages(docs: DataFrame, tokenizer_dir: str, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> pd.DataFrame:
     """``lang, piece, weight``: piece probabilities of every language in ``docs``.
 
-    Of each language about ``FITTED_TEXTS`` texts are used, picked by a hash
-    of their ids; those that are null or longer than ``FITTED_LENGTH`` are not.
+    Of each language at most ``FITTED_TEXTS`` texts are used, picked by a hash
+    of id and text, so null and repeated ids do no harm; those that are null or
+    longer than ``FITTED_LENGTH`` are not.
     The number of languages has to be small, as the driver holds the pieces of all.
     """
     model = vocabulary_model(tokenizer_dir)
     known = docs.where(F.col(lang_col).isNotNull())
     counts = known.groupBy(F.col(lang_col).alias("lang")).agg(F.count(F.lit(1)).alias("n"))
-    place = F.pmod(F.xxhash64(id_col), F.lit(1 << 20)) / F.lit(float(1 << 20))
+    place = F.pmod(F.xxhash64(id_col, text_col), F.lit(1 << 20)) / F.lit(float(1 << 20))
     texts = (
         known.where(F.length(text_col) <= FITTED_LENGTH)
         .select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"), place.alias("place"))
         .join(F.broadcast(counts), "lang")
         .where(F.col("place") * F.col("n") < FITTED_TEXTS)
-        .select("lang", "text")
+        .select("lang", "text", "place")
     )
+    texts = first_of_each(texts, "lang", "place", FITTED_TEXTS).select("lang", "text")
 
     def fitted(sample: pd.DataFrame) -> pd.DataFrame:
         words = Counter(MARK + w for text in sample["text"] for w in word_parts(text))

@@ -20,7 +20,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# About this many texts of each class are learned from, none longer than the
+from sanitas.llm.language import first_of_each
+
+# At most this many texts of each class are learned from, none longer than the
 # given number of characters, and at most this many terms are kept.
 FITTED_TEXTS = 1_000
 FITTED_LENGTH = 20_000
@@ -286,7 +288,7 @@ def fit_weights(counts: np.ndarray, toxic: np.ndarray, rounds: int = 25) -> tupl
 def fit_toxicity(
     docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic"
 ) -> ToxicityModel:
-    """Learn from about ``FITTED_TEXTS`` labelled texts of each class, picked by a hash of their ids.
+    """Learn from at most ``FITTED_TEXTS`` labelled texts of each class, picked by a hash of their ids, then of their texts.
 
     ``labels`` has the ids and labels 0 and 1; other labels, and null ones,
     are ignored.  Without a toxic text the model knows no terms.
@@ -298,7 +300,9 @@ def fit_toxicity(
     # At most about twice FITTED_TEXTS ids, whatever the number of labels.
     picked = F.broadcast(known.where(place * size < FITTED_TEXTS))
     texts = docs.where(F.length(text_col) <= FITTED_LENGTH).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    sample = texts.join(picked, "id").select("text", "label").toPandas()
+    # A repeated id can bring any number of texts.
+    found = texts.join(picked, "id").select("text", "label", F.xxhash64("id", "text").alias("place"))
+    sample = first_of_each(found, "label", "place", FITTED_TEXTS).toPandas()
     toxic = sample["label"].to_numpy() == 1
     if not toxic.any():
         return ToxicityModel()

@@ -6,8 +6,8 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
-from sanitas.llm import jobs
-from sanitas.llm.language import UNSEEN, LanguageScorer, identify
+from sanitas.llm import jobs, language, toxicity
+from sanitas.llm.language import UNSEEN, LanguageScorer, first_of_each, identify
 from sanitas.llm.pieces import MARK, backward_trie, ordinary_pieces, vocabulary_model
 from sanitas.llm.tokens import token_folder
 from sanitas.llm.toxicity import TermAutomaton, TermCounter, ToxicityModel, learn_terms, score_toxicity
@@ -121,6 +121,28 @@ def test_held_out_accuracy(spark, sf_mid):
     assert told.agg(F.avg((F.col("toxic") == F.col("predicted")).cast("int"))).first()[0] > 0.95
 
 
+def test_null_and_repeated_ids_do_not_swell_what_is_learned(spark, monkeypatch):
+    ids = F.when(F.col("id") % 2 == 0, F.lit(7))
+    docs = spark.range(4000).select(ids.alias("doc_id"), F.concat(F.lit("word"), "id").alias("text"), F.lit("en").alias("lang"))
+    sizes = []
+
+    def learn(toxic, clean):
+        sizes.append((len(toxic), len(clean)))
+        return {}
+
+    monkeypatch.setattr(toxicity, "learn_terms", learn)
+    toxicity.fit_toxicity(docs, spark.createDataFrame([(7, 1), (None, 1)], "doc_id long, toxic int"))
+    assert sizes == [(toxicity.FITTED_TEXTS, 0)]
+
+    # Each text learned from adds one to the total of the counted words.
+    monkeypatch.setattr(language, "vocabulary_model", lambda folder: b"")
+    monkeypatch.setattr(language, "backward_trie", lambda model: {})
+    monkeypatch.setattr(language, "fit_pieces", lambda words, trie: {0: float(sum(words.values()))})
+    assert 0 < language.fit_languages(docs, "")["weight"].item() <= language.FITTED_TEXTS
+    first = first_of_each(docs, "doc_id", "text", toxicity.FITTED_TEXTS)
+    assert "WindowGroupLimit" in first._jdf.queryExecution().executedPlan().toString()
+
+
 def test_languages_of_odd_rows(spark):
     texts = [None, "", "12 !?", "x" * 100_000]
     docs = spark.createDataFrame([(i, t, "en") for i, t in enumerate(texts)], "doc_id long, text string, lang string")
