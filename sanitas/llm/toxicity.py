@@ -4,8 +4,8 @@ Terms are learned from labelled texts: whole words, and stems whose endings
 vary.  A Levenshtein automaton intersected with the trie of terms finds them
 in misspelled words too.  It is built state by state as words need it, and
 most words leave it after a few characters.  Around each term found, a window
-of words tells whether it is being quoted or used, and a logistic model weighs
-the counts.
+of words tells whether it is being reported or used; terms between quotation marks
+are quoted.  A logistic model weighs the counts.
 """
 
 from __future__ import annotations
@@ -33,14 +33,16 @@ SHORTEST_TERM, LONGEST_TERM = 4, 24
 # Terms from this length on are also found with one edit.  Stems have to be longer
 # to match the beginning of a word so, unless a digit or symbol shows the edit.
 MISSPELLED_FROM, MISSPELLED_STEM_FROM = 4, 7
-# Words on either side of a term that can mark it as quoted.
+# Words on either side of a term that can report it.
 WINDOW = 6
 
 _PART = re.compile(r"[^\W\d_]+")
 # What stands around words: punctuation, and any symbols.
 _PUNCTUATION = ".,:;!?…'’‘()[]{}<>-–—_\"“”„«»‹›"
 _AROUND = re.compile(r"^[\W_]+|[\W_]+$")
-_QUOTES = frozenset("\"“”„«»‹›")
+# Opening quotation marks, each with those that close it.
+_CLOSED_BY = {'"': '"', "“": "”", "”": "”", "„": "“”", "«": "»", "»": "«»", "‹": "›", "›": "‹›"}
+_QUOTES = frozenset(_CLOSED_BY)
 # Words that report what somebody else said, in English, German, French and Spanish.
 _REPORTING = frozenset(
     "said says wrote called quote quoted reported sagte schrieb nannte zitat zitiert "
@@ -141,6 +143,29 @@ class ToxicityModel:
     crowded: frozenset[str] = frozenset()
 
 
+def quoted_words(words: list[str]) -> np.ndarray:
+    """Which words stand between an opening quotation mark and the one that closes it.
+
+    A mark opens before the letters of a word; one that is never closed quotes nothing.
+    """
+    inside = np.zeros(len(words), dtype=bool)
+    opened: dict[str, int] = {}
+    for at, word in enumerate(words):
+        if _QUOTES.isdisjoint(word):
+            continue
+        lettered = [i for i, char in enumerate(word) if char.isalnum()]
+        for i, char in enumerate(word):
+            if char not in _QUOTES:
+                continue
+            leads = bool(lettered) and i < lettered[0]
+            opener = next((o for o in reversed(opened) if char in _CLOSED_BY[o] and not (leads and o == char)), None)
+            if opener is not None:
+                inside[opened.pop(opener) : at + 1] = True
+            elif leads or not lettered:
+                opened[char] = at
+    return inside
+
+
 class TermCounter:
     """Counts a text's terms: used exactly, used misspelled, and quoted; and its words."""
 
@@ -168,8 +193,10 @@ class TermCounter:
             known[word] = self._look_up(word)
         found = np.fromiter(map(known.__getitem__, words), "int8", len(words))
         exact = close = quoted = 0
-        for at in np.flatnonzero(found):
-            if self._is_quoted(words, int(at)):
+        places = np.flatnonzero(found)
+        inside = quoted_words(words) if len(places) else found
+        for at in places:
+            if inside[at] or self._is_reported(words, int(at)):
                 quoted += 1
             elif found[at] == 1:
                 exact += 1
@@ -178,12 +205,9 @@ class TermCounter:
         return exact, close, quoted, len(words)
 
     @staticmethod
-    def _is_quoted(words: list[str], at: int) -> bool:
+    def _is_reported(words: list[str], at: int) -> bool:
         before, after = words[max(0, at - WINDOW) : at], words[at + 1 : at + 1 + WINDOW]
-        own = [i for i, c in enumerate(words[at]) if c in _QUOTES]
-        opened = any(_QUOTES.intersection(w[:1]) for w in before) or bool(own) and own[0] == 0
-        closed = any(_QUOTES.intersection(w[-2:]) for w in after) or bool(own) and own[-1] > 0
-        return opened and closed or bool(_REPORTING.intersection(w.strip(".,:;") for w in (*before, *after)))
+        return bool(_REPORTING.intersection(w.strip(".,:;") for w in (*before, *after)))
 
 
 # What the weights are before any text is seen: misspelled terms weigh like

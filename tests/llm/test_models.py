@@ -76,6 +76,15 @@ def test_texts_with_only_misspelled_terms_are_toxic(spark):
     assert [judged[i] for i in range(83)] == [0] * 40 + [1] * 43
 
 
+def test_only_terms_between_their_own_marks_are_quoted():
+    counter = TermCounter({"idiot": False})
+    long = "one two three four five six seven eight"
+    for text in (f'"{long} idiot {long}"', f"„{long} idiot {long}“", f"»{long} idiot {long}«", f"“{long} „a“ idiot {long}”", '" an idiot "'):
+        assert counter.counts(text)[:3] == (0, 0, 1), text
+    for text in ('"hello" you idiot "bye"', '"hello you idiot', 'a 5" idiot of 6" there', "«hello» you idiot «bye»"):
+        assert counter.counts(text)[:3] == (1, 0, 0), text
+
+
 def test_copies_teach_no_terms():
     clean = [f"plain words about thing{i}" for i in range(60)]
     copies = ["this repeated sentence comes again and again"] * 40
