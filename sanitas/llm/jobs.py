@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sanitas.llm import (
-    language, nearest, packing, piece_codec, secrets, simhash, tokens, toxicity, url_rules, vector_dedup,
+    filter_audit, language, nearest, packing, piece_codec, secrets, simhash, token_files, tokens, toxicity, url_rules,
+    vector_dedup,
 )
 from sanitas.llm.secrets import SecretRule
+from sanitas.session import run_folder
 from sanitas.sources.tables import read_table
 
 # Tokens of one training sequence.
@@ -29,6 +31,9 @@ URL_RULES = [
 TOXIC_SCORE = 0.3
 # Rows of one fold are kept out of learning, to measure on: (folds, the one kept out).
 TOXICITY_FOLDS, LANGUAGE_FOLDS = (4, 2), (5, 0)
+# Filters of documents: few words, repetition, capitals, symbols and copies of earlier texts.
+DOCUMENT_FILTERS = "ABCDE"
+MIN_WORDS, MIN_DISTINCT_PERCENT, MAX_CAPITAL_PERCENT = 50, 65, 5
 # A private key reaches from its first line to its last.  If that is missing, it
 # reaches over the header fields and base64 lines that follow; line breaks may be
 # escaped or spaces.  All repeats are possessive, so long keys need no stack.
@@ -140,3 +145,43 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The language of every document, told from its text."""
     docs = read_table(spark, sf_dir, "documents").select("doc_id", "text", "lang")
     return judge_language(docs).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def stored_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where the ids of every document lie in a new store of packed token files, read back from it."""
+    docs, path = read_table(spark, sf_dir, "documents"), run_folder(spark, "token-files")
+    token_files.write_token_files(docs, path, tokens.token_folder())
+    read = token_files.read_token_files(spark, path, docs.schema["doc_id"].dataType.simpleString())
+    n_tokens = (F.octet_length("tokens") / 4).cast("long").alias("n_tokens")
+    return read.select("doc_id", "start", n_tokens, F.crc32("tokens").alias("ids_crc32"))
+
+
+def judge_filters(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``docs`` with ``digest`` of their texts, ``fails`` of the filters on single texts, ``good`` and ``toxic``.
+
+    Bits of ``fails`` from the lowest: too few words, too many repeated ones,
+    too many capitals, and symbols that prose seldom has.
+    """
+    text = F.coalesce("text", F.lit(""))
+    words = F.filter(F.split(F.translate(text, "\t\n\x0b\x0c\r", "     "), " "), lambda w: w != "")
+    n_words, n_distinct = F.size("words"), F.size(F.array_distinct("words"))
+    failing = [
+        n_words < MIN_WORDS,
+        100 * n_distinct < MIN_DISTINCT_PERCENT * n_words,
+        100 * F.regexp_count("text", F.lit("[A-Z]")) > MAX_CAPITAL_PERCENT * F.length("text"),
+        F.col("text").rlike("[#$%&*|]"),
+    ]
+    fails = sum((F.when(f, 1 << i).otherwise(0) for i, f in enumerate(failing)), F.lit(0))
+    judged = docs.select("doc_id", F.coalesce("source", F.lit("")).alias("part"), text.alias("text"), words.alias("words"))
+    judged = judged.select("doc_id", "part", F.md5("text").alias("digest"), fails.alias("fails"))
+    known = labels.groupBy("doc_id").agg(
+        F.max((F.col("quality") == 1).cast("int")).alias("good"), F.max((F.col("toxic") == 1).cast("int")).alias("toxic")
+    )
+    return judged.join(known, "doc_id", "left").fillna(0, ["good", "toxic"])
+
+
+def filter_orders(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What five document filters keep and remove in every order, for each source."""
+    judged = judge_filters(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
+    counted = filter_audit.count_texts(judged, len(DOCUMENT_FILTERS) - 1, ["good", "toxic"])
+    return filter_audit.audit_filters(counted, DOCUMENT_FILTERS, {"good": "good_lost", "toxic": "toxic_lost"})
