@@ -128,15 +128,18 @@ def count_texts(rows: DataFrame, copy_bit: int, measures: list[str]) -> DataFram
     sums = [F.sum(c).alias(c) for c in ("n", *measures)]
     # Rows that share id and text stand or fall together.
     alike = rows.withColumn("n", F.lit(1)).groupBy("doc_id", "part", "digest", "fails").agg(*sums)
-    known, unknown = alike.where(F.col("doc_id").isNotNull()), alike.where(F.col("doc_id").isNull())
-    first = F.min(F.struct("doc_id", "n", *measures)).alias("first")
-    texts = known.groupBy("digest", "part", "fails").agg(*sums, first)
-    least = Window.partitionBy("digest")
-    ranked = texts.withColumn("least", F.min("first.doc_id").over(least))
-    is_first = F.col("first.doc_id") == F.col("least")
-    originals = ranked.where(is_first).select("part", "fails", *[F.col(f"first.{c}").alias(c) for c in ("n", *measures)])
-    copies = ranked.select(
-        "part", F.col("fails").bitwiseOR(1 << copy_bit).alias("fails"),
-        *[(F.col(c) - F.when(is_first, F.col(f"first.{c}")).otherwise(0)).alias(c) for c in ("n", *measures)],
+    has_id = F.col("doc_id").isNotNull()
+    first = F.min(F.when(has_id, F.struct("doc_id", "n", *measures))).alias("first")
+    unknown = [F.sum(F.when(has_id, 0).otherwise(F.col(c))).alias(f"unknown_{c}") for c in ("n", *measures)]
+    texts = alike.groupBy("digest", "part", "fails").agg(*sums, *unknown, first)
+    is_first = F.col("first.doc_id") == F.min("first.doc_id").over(Window.partitionBy("digest"))
+    texts = texts.withColumn("original", F.when(is_first, F.col("first")))
+
+    def kept(c: str):
+        return F.col(f"unknown_{c}") + F.coalesce(F.col(f"original.{c}"), F.lit(0))
+
+    originals = F.struct("fails", *[kept(c).alias(c) for c in ("n", *measures)])
+    copies = F.struct(
+        F.col("fails").bitwiseOR(1 << copy_bit).alias("fails"), *[(F.col(c) - kept(c)).alias(c) for c in ("n", *measures)]
     )
-    return originals.unionByName(copies).unionByName(unknown.select(*originals.columns))
+    return texts.select("part", F.inline(F.array(originals, copies)))

@@ -19,6 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sanitas.llm.memory import WordMemory
 from sanitas.llm.pieces import END, MARK, backward_trie, vocabulary_model, walk_prefixes
 
 UNDETERMINED = "und"
@@ -33,7 +34,8 @@ UNSEEN = 1e-7
 WORD_PART = 32
 
 _LETTER = re.compile(r"[^\W\d_]")
-_REMEMBERED = 600_000
+# Memory for the scores of remembered words.
+REMEMBERED_BYTES = 32 << 20
 _WORDS_AT_ONCE = 8_192
 _TEXT_AT_ONCE = 1 << 21
 
@@ -108,7 +110,12 @@ class LanguageScorer:
         for at, children in enumerate(nodes):
             self._next[at, list(children)] = list(children.values())
         self._shares = np.array(shares)
-        self._known: dict[str, int] = {}
+        self.known = WordMemory(REMEMBERED_BYTES)
+        self.forget()
+
+    def forget(self) -> None:
+        """Drop all remembered words."""
+        self.known.forget()
         self._scores = np.zeros((0, len(self.languages)))
 
     def word_scores(self, words: list[str]) -> np.ndarray:
@@ -134,18 +141,19 @@ class LanguageScorer:
     def probabilities(self, texts: list[str]) -> np.ndarray:
         """How probable each language is for each text."""
         split = [word_parts(text) for text in texts]
-        if len(self._known) > _REMEMBERED:
-            self._known, self._scores = {}, self._scores[:0]
+        if self.known.make_room():
+            self.forget()
         new: set[str] = set()
         for words in split:
-            new.update(set(words).difference(self._known))
+            new |= self.known.unknown(words)
         ordered = sorted(new, key=len)
-        self._known.update(zip(ordered, range(len(self._scores), len(self._scores) + len(ordered))))
+        for at, word in enumerate(ordered, len(self._scores)):
+            self.known.learn(word, at)
         parts = [self.word_scores(ordered[i : i + _WORDS_AT_ONCE]) for i in range(0, len(ordered), _WORDS_AT_ONCE)]
         self._scores = np.vstack([self._scores, *parts])
         total = np.zeros((len(texts), len(self.languages)))
         for i, words in enumerate(split):
-            total[i] = self._scores[np.fromiter(map(self._known.__getitem__, words), "int64", len(words))].sum(axis=0)
+            total[i] = self._scores[np.fromiter(map(self.known.found.__getitem__, words), "int64", len(words))].sum(axis=0)
         odds = np.exp(total - total.max(axis=1, keepdims=True))
         return odds / odds.sum(axis=1, keepdims=True)
 
@@ -219,6 +227,9 @@ def identify(docs: DataFrame, weights: pd.DataFrame, tokenizer_dir: str, text_co
                     out.loc[part.index, "lang_pred"] = [scorer.languages[i] for i in odds.argmax(axis=1)]
                     out.loc[part.index, "score"] = odds.max(axis=1)
             yield out
+        if learned:
+            # Workers go on to other tasks.
+            _scorer(model, table).forget()
 
     kept = [c for c in docs.columns if c not in ("lang_pred", "score")]
     return docs.select(*kept, predict(F.col(text_col)).alias("_language")).select(*kept, "_language.*")

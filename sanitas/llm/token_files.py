@@ -28,6 +28,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from sanitas.llm.memory import WordMemory
+
 VOCABULARY = "word_bpe_49k.json"
 # Closes every document.
 END_ID = 1
@@ -165,22 +167,25 @@ class WordEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_str(definition)
         self.vocabulary_size = self._tokenizer.get_vocab_size(with_added_tokens=True)
-        self._known: dict[str, bytes] = {}
-        self.remembered_bytes = 0
+        self.known = WordMemory(REMEMBERED_BYTES)
 
     def encode(self, text: str) -> np.ndarray:
-        if self.remembered_bytes > REMEMBERED_BYTES:
-            self._known, self.remembered_bytes = {}, 0
+        self.known.make_room()
         words = text.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ")
-        new = list(set(words).difference(self._known))
+        new = list(self.known.unknown(words))
         for at in range(0, len(new), 10_000):
-            part = new[at : at + 10_000]
-            for word, found in zip(part, self._tokenizer.encode_batch(part, add_special_tokens=False)):
-                ids = np.array(found.ids, "<u4").tobytes()
-                self._known[word] = ids
-                # Both strings' contents and about 200 bytes for their objects and the entry.
-                self.remembered_bytes += 2 * len(word) + len(ids) + 200
-        return np.frombuffer(b"".join(map(self._known.__getitem__, words)), "<u4")
+            self._learn(new[at : at + 10_000])
+        return np.frombuffer(b"".join(map(self.known.found.__getitem__, words)), "<u4")
+
+    def _learn(self, words: list[str]) -> None:
+        # One call for many words costs half as much as a call for each.
+        encoded = self._tokenizer.encode(" ".join(words), add_special_tokens=False)
+        ids = np.array(encoded.ids, "<u4")
+        begins = np.fromiter((start for start, _ in encoded.offsets), "int64", len(ids))
+        ends = np.cumsum([len(word) + 1 for word in words])
+        cuts = [0, *np.searchsorted(begins, ends)]
+        for word, first, last in zip(words, cuts, cuts[1:]):
+            self.known.learn(word, ids[first:last].tobytes())
 
 
 def write_token_files(

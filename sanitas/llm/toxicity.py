@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sanitas.llm.language import first_of_each
+from sanitas.llm.memory import WordMemory
 
 # At most this many texts of each class are learned from, none longer than the
 # given number of characters, and at most this many terms are kept.
@@ -48,7 +49,8 @@ _REPORTING = frozenset(
     "said says wrote called quote quoted reported sagte schrieb nannte zitat zitiert "
     "dit écrit appelé citation cité dijo escribió llamó cita citado".split()
 )
-_REMEMBERED = 600_000
+# Memory for remembered words.
+REMEMBERED_BYTES = 48 << 20
 
 
 class TermAutomaton:
@@ -173,7 +175,7 @@ class TermCounter:
         """``lookalikes`` are words of their own, however close to a term."""
         self._automaton = TermAutomaton(terms, crowded)
         self._lookalikes = lookalikes
-        self._known: dict[str, int] = {}
+        self._known = WordMemory(REMEMBERED_BYTES)
 
     def _look_up(self, word: str) -> int:
         parts = set(_PART.findall(word))
@@ -187,11 +189,10 @@ class TermCounter:
     def counts(self, text: str | None) -> tuple[int, int, int, int]:
         words = (text or "").lower().split()
         known = self._known
-        if len(known) > _REMEMBERED:
-            known.clear()
-        for word in set(words).difference(known):
-            known[word] = self._look_up(word)
-        found = np.fromiter(map(known.__getitem__, words), "int8", len(words))
+        known.make_room()
+        for word in known.unknown(words):
+            known.learn(word, self._look_up(word))
+        found = np.fromiter(map(known.found.__getitem__, words), "int8", len(words))
         exact = close = quoted = 0
         places = np.flatnonzero(found)
         inside = quoted_words(words) if len(places) else found

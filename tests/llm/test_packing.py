@@ -17,7 +17,6 @@ ODD_TEXTS = [
 
 def test_ids_equal_those_of_the_tokenizer(spark):
     whole = Tokenizer.from_file(os.path.join(token_folder(), "byte_bpe_50k.json"))
-    whole.encode_special_tokens = True
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(ODD_TEXTS)], "doc_id long, text string, piece string")
     got = {}
     for r in sorted(token_pieces(docs, 1000, token_folder()).collect(), key=lambda r: (r.doc_id, r.piece)):

@@ -51,15 +51,15 @@ def test_any_range_of_a_file(scratch):
             assert (file.ids(start, stop) == ids[start:stop]).all()
 
 
-def test_words_encoded_alone_equal_whole_texts(monkeypatch):
+def test_words_encoded_alone_equal_whole_texts():
     with open(os.path.join(FOLDER, token_files.VOCABULARY), encoding="utf-8") as file:
         encoder = WordEncoder(file.read())
     for text in TEXTS:
         assert encoder.encode(text or "").tolist() == whole_ids(text)[:-1], text
-    monkeypatch.setattr(token_files, "REMEMBERED_BYTES", 5_000)
+    encoder.known.most_bytes = 5_000
     for i in range(300):
-        encoder.encode(f"some new word{i}")
-    assert encoder.remembered_bytes < 7_000
+        assert encoder.encode(f"some new word{i}").tolist() == whole_ids(f"some new word{i}")[:-1]
+        assert encoder.known.held_bytes < 7_000
 
 
 def test_store(spark, scratch, monkeypatch):
