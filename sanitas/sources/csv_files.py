@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sanitas.functions.lab_fields import unwrap_line
-
 from sanitas.sources.typed import TypeCheckError, type_violations, typed_select
 from sanitas.specs import TableSpec
 
@@ -24,22 +22,22 @@ _TEXT_OPTIONS = {
 def read_csv_text(spark: SparkSession, path: str, wrapped: bool = False) -> DataFrame:
     """Every column as text, bound by the header's names.
 
-    With ``wrapped``, every line (header included) is first stripped of
-    wrapping quotes and trailing CRs, as feed files sometimes arrive, and
-    the repaired lines are parsed against the header of the files.  All
-    files under ``path`` must share one header.
+    With ``wrapped``, every line (header included) comes in one more pair of
+    double quotes.  That pair and a CR behind it are taken off, and the lines
+    are parsed against the header of the files; quotes inside a quoted field
+    are doubled.  All files under ``path`` must share one header.
     """
     if not wrapped:
         return spark.read.options(**_TEXT_OPTIONS).csv(path)
     lines = spark.read.option("lineSep", "\n").text(path)
-    repaired = lines.select(unwrap_line(F.col("value")).alias("text")).where(F.col("text") != "")
+    repaired = lines.select(F.regexp_replace("value", r'^"(.*)"\r?$', "$1").alias("text")).where(F.col("text") != "")
     first = repaired.first()
     if first is None:
         raise TypeCheckError(f"{path}: no header line")
     header = first["text"]
     names = header.split(",")
     schema = ", ".join(f"`{n}` string" for n in names)
-    parse = {k: v for k, v in _TEXT_OPTIONS.items() if k not in ("header", "inferSchema")}
+    parse = {k: v for k, v in _TEXT_OPTIONS.items() if k not in ("header", "inferSchema")} | {"escape": '"'}
     rows = repaired.where(F.col("text") != F.lit(header)).select(F.from_csv("text", schema, parse).alias("r"))
     return rows.select(*[F.col("r")[n].alias(n) for n in names])
 

@@ -36,12 +36,14 @@ def _balanced_by(df: DataFrame, partition_column: str, tie_breakers: list[str],
 
 
 def overwrite_partitioned(
-    df: DataFrame, path: str, partition_column: str, tie_breakers: list[str], tasks: int | None = None
+    df: DataFrame, path: str, partition_column: str, tie_breakers: list[str], tasks: int | None = None,
+    options: dict[str, str] | None = None,
 ) -> None:
     """Replace the whole table at ``path``, one directory per value of ``partition_column``."""
     (
         _balanced_by(df, partition_column, tie_breakers, tasks)
         .write.mode("overwrite")
+        .options(**(options or {}))
         .partitionBy(partition_column)
         .parquet(path)
     )

@@ -2,11 +2,11 @@
 
 import pytest
 
-from sanitas.plans import lab, register, survey
+from sanitas.plans import lab, register, register_store, survey
 from sanitas.plans.reference_sql import reference_sql, reference_sql_names
 from tests.oracle import assert_same_rows
 
-MODULES = (survey, register, lab)
+MODULES = (survey, register, register_store, lab)
 
 
 def _job(name):
