@@ -253,9 +253,11 @@ class DeltaLoader:
     An extract replaces exactly the ``vaccination_date`` partitions it has
     rows for.  Extracts that wait together are loaded in one write: each date
     keeps the rows of the last of them that touches it, which is what loading
-    them one after the other leaves.  Loaded extract dates are recorded in a
-    ``_loaded`` table beside the data, so a rerun resumes at the first extract
-    not yet loaded, and a load that was stopped halfway is simply repeated.
+    them one after the other leaves.  The ``_loaded`` table beside the data
+    records which dates each extract had rows for.  A rerun therefore resumes at
+    the first extract not yet loaded, a load that was stopped halfway is simply
+    repeated, and an extract that is delivered late replaces no date that a
+    newer one has filled.
     """
 
     def __init__(self, spark: SparkSession, table_dir: str):
@@ -265,21 +267,27 @@ class DeltaLoader:
         self.log_dir = f"{self.table_dir}/_loaded"
 
     def loaded_dates(self) -> set:
-        return {r[0] for r in read_if_present(self.spark, self.log_dir, "extract_date date").collect()}
+        return {r[0] for r in self._log().select("extract_date").distinct().collect()}
 
-    def load(self, extracts: DataFrame, dates: list) -> None:
-        """Load the extracts of ``dates``, which follow each other."""
+    def _log(self) -> DataFrame:
+        return read_if_present(self.spark, self.log_dir, "extract_date date, vaccination_date date")
+
+    def load(self, extracts: DataFrame) -> None:
+        """Load extracts that wait together."""
         rows = delta_load_result(checked(extracts, EPISODE))
+        owners = self._log().groupBy(F.col("vaccination_date").alias("_date")).agg(F.max("extract_date").alias("_owner"))
+        newer = F.col("vaccination_date").eqNullSafe(F.col("_date")) & (F.col("_owner") > F.col("extract_date"))
+        rows = rows.join(owners, newer, "left_anti")
         overwrite_dynamic_partitions(rows, self.data_dir, EPISODE.partition_column, ["vaccination_id"])
-        log = self.spark.createDataFrame([(d,) for d in dates], "extract_date date")
-        log.coalesce(1).write.mode("append").parquet(self.log_dir)
+        touched = extracts.select("extract_date", "vaccination_date").distinct()
+        touched.coalesce(1).write.mode("append").parquet(self.log_dir)
 
     def run(self, episodes: DataFrame) -> None:
         """Load every extract of ``episodes`` that is not loaded yet."""
         done = self.loaded_dates()
-        dates = sorted(r[0] for r in episodes.select("extract_date").distinct().collect() if r[0] not in done)
-        if dates:
-            self.load(episodes.where(~F.col("extract_date").isin(*done)) if done else episodes, dates)
+        waiting = episodes.where(~F.col("extract_date").isin(*done)) if done else episodes
+        if not waiting.isEmpty():
+            self.load(waiting)
 
     def table(self) -> DataFrame:
         return read_if_present(self.spark, self.data_dir, EPISODE.ddl).select(*EPISODE.column_names)

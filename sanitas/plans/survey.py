@@ -26,6 +26,7 @@ from pyspark.sql import types as T
 from sanitas.operators.constraints import Constraint, run_constraints
 from sanitas.operators.ranking import range_positions, top_with_ties
 from sanitas.operators.sequence import previous_in_group
+from sanitas.sources.csv_records import read_csv_table
 from sanitas.sources.tables import read_table
 from sanitas.specs import ForeignKey, TableSpec
 
@@ -444,3 +445,13 @@ def response_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("previous_numCorrect").alias("previousNumCorrect"),
         (F.col("numCorrect") - F.col("previous_numCorrect")).alias("change"),
     )
+
+
+def load_answer_file(spark: SparkSession, path: str) -> DataFrame:
+    """Free-form answers of a CSV file, with the line on which each record starts.
+
+    The file is read in parts, wherever Spark divides it, although answers hold
+    commas, quotes and line breaks.
+    """
+    answers = next(spec for spec in MODEL if spec.source == "text_response")
+    return read_csv_table(spark, path, answers)

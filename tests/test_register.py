@@ -112,12 +112,28 @@ def test_delta_loader_matches_final_state(spark, sf_small, scratch):
     loader = register.DeltaLoader(spark, f"{scratch}/delta")
     loader.run(part.where(F.col("extract_date") <= F.lit(dates[10])))
     loader.run(part)
-    loader.load(part.where(F.col("extract_date") == F.lit(dates[-1])), [dates[-1]])  # harmless reload
+    loader.load(part.where(F.col("extract_date") == F.lit(dates[-1])))  # harmless reload
     expected = register.delta_load_result(part)
     got = loader.table()
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
 
 
+def test_late_extract_does_not_replace_newer_rows(spark, scratch):
+    # Made-up extracts: that of 2 January is delivered last.
+    def extract(day, *vaccinated):
+        rows = [(10 * day + i, 1, 101, on, "s", "p", "l", dt.date(2022, 1, day)) for i, on in enumerate(vaccinated)]
+        return spark.createDataFrame(rows, register.EPISODE.ddl)
+
+    first, second = dt.date(2022, 1, 1), dt.date(2022, 1, 2)
+    days = [extract(1, first), extract(3, first, None), extract(2, first, second, None)]
+    loader = register.DeltaLoader(spark, f"{scratch}/delta")
+    for day in days:
+        loader.run(day)
+    assert sorted(r.vaccination_id for r in loader.table().collect()) == [21, 30, 31]
+    expected = register.delta_load_result(days[0].union(days[1]).union(days[2]))
+    assert expected.exceptAll(loader.table()).count() == 0 == loader.table().exceptAll(expected).count()
+
+
 def test_previous_in_group_across_many_partitions(spark):
     # Made-up rows: one very large group and several small ones.
     rows = [(1, 1, i, i * 10) for i in range(300)] + [(g, 2, i, i) for g in range(2, 40) for i in range(3)]
