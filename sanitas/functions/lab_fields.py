@@ -34,6 +34,9 @@ CT_KEYS = [("COVID-19", "covid19"), ("RSV", "rsv"), ("Flu A", "influenzaAB")]
 
 CT_FIELD = "Ct Values"
 
+# Result flags of the feed and the pathogen each one judges, named as in the report.
+FLAG_COLUMNS = [("Covid-19", "covid19"), ("RSV", "rsv"), ("Influenza A/B", "influenzaAB")]
+
 # One Ct entry: a known key, a colon, optional white space, then N/A or digits.
 CT_ITEM = r"(?:COVID-19|RSV|Flu A):\s*(?:N/A|[0-9]+)"
 # A whole Ct field: empty, or entries separated by ';' with optional white space after it.

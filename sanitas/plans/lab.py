@@ -28,6 +28,7 @@ from sanitas.functions.lab_fields import (
     CT_FIELD,
     CT_KEYS,
     DATE_COLUMNS,
+    FLAG_COLUMNS,
     REPORT_TEXT_COLUMNS,
     REQUIRED_COLUMNS,
     csv_field,
@@ -69,9 +70,10 @@ def classify(lines: DataFrame, layouts: DataFrame) -> DataFrame:
     """Every non-blank data line with its verdicts and its projected report values.
 
     Columns: ``feed_file, line_no, header_ok, format_code, format_column,
-    format_value, ct_code, ct_raw`` and the 17 report columns.  The line is
-    split once and each field, date and Ct verdict is computed once, in
-    successive projections, so no expression is evaluated repeatedly.
+    format_value, ct_code, ct_raw``, the 17 report columns and the raw result
+    flags ``flag_covid19, flag_rsv, flag_influenzaAB``.  The line is split once
+    and each field, date and Ct verdict is computed once, in successive
+    projections, so no expression is evaluated repeatedly.
     """
     data = (
         spread(lines.where(F.col("line_no") > 1))
@@ -79,7 +81,7 @@ def classify(lines: DataFrame, layouts: DataFrame) -> DataFrame:
         .where(F.col("text") != "")
     )
     j = data.join(layouts, "feed_file")
-    needed = [name for name, _ in REPORT_TEXT_COLUMNS] + [CT_FIELD]
+    needed = [name for name, _ in REPORT_TEXT_COLUMNS] + [CT_FIELD] + [name for name, _ in FLAG_COLUMNS]
     split = j.select(
         "feed_file", "line_no", "header_ok", "n_fields", *[_POS[n] for n in needed],
         F.split(F.col("text"), ",", -1).alias("_fields"),
@@ -121,6 +123,7 @@ def classify(lines: DataFrame, layouts: DataFrame) -> DataFrame:
         "ct_code",
         F.col(fld[CT_FIELD]).alias("ct_raw"),
         *projected,
+        *[F.col(fld[name]).alias(f"flag_{out}") for name, out in FLAG_COLUMNS],
     )
 
 

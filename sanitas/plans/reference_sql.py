@@ -3,7 +3,7 @@
 Each ``sql/NAME.sql`` file states, in plain SQL over the stored tables
 registered as views under their own names, the result of the job ``NAME``.
 A first line ``-- with: PART`` prepends the shared common table expressions
-of ``sql/PART.sql``.  The statements are written for DuckDB and are used by
+of ``sql/PART.sql``, which can name a part of its own.  The statements are written for DuckDB and are used by
 the test suite to check the Spark jobs on real data.
 """
 
@@ -23,9 +23,7 @@ def reference_sql(name: str) -> str | None:
         body = fh.read()
     first = body.splitlines()[0] if body else ""
     if first.startswith("-- with:"):
-        part = first.split(":", 1)[1].strip()
-        with open(os.path.join(_SQL_DIR, f"{part}.sql"), encoding="utf-8") as fh:
-            body = fh.read() + "\n" + body
+        body = reference_sql(first.split(":", 1)[1].strip()) + "\n" + body
     return body
 
 

@@ -52,7 +52,8 @@ cl AS (
     CAST(try_strptime(trim(f[p3]), '%d/%m/%Y') AS DATE) AS dob, f[p4] AS gender, f[p5] AS mobile,
     f[p6] AS street, f[p7] AS suburb, f[p8] AS postcode, f[p9] AS state,
     CAST(try_strptime(trim(f[p10]), '%d/%m/%Y') AS DATE) AS collection_date,
-    CAST(try_strptime(trim(f[p11]), '%d/%m/%Y') AS DATE) AS testDate, f[p12] AS testType, f[p13] AS specimen_type
+    CAST(try_strptime(trim(f[p11]), '%d/%m/%Y') AS DATE) AS testDate, f[p12] AS testType, f[p13] AS specimen_type,
+    f[p18] AS flag_covid19, f[p19] AS flag_rsv, f[p20] AS "flag_influenzaAB"
   FROM dl
 ),
 cl2 AS (
