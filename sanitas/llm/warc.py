@@ -1,8 +1,9 @@
 """Metadata and plain-text records derived from WARC response records.
 
 Each HTTP response yields a ``metadata`` record (JSON with the source's WARC
-and HTTP headers, title and links) and a ``conversion`` record (the page as
-plain text).  Both refer to the response by its id and keep its target and
+and HTTP headers, title and links) and, if it is text, a ``conversion`` record (the
+page as plain text).  Responses are stored as they were sent, so chunks are
+joined and gzip, deflate and zstd undone first.  Both records refer to the response by its id and keep its target and
 date, and all ids follow from the source's, so a repeated run gives the same
 records.
 """
@@ -16,9 +17,11 @@ import html
 import json
 import re
 import uuid
+import zlib
 from collections.abc import Iterator
 
 import pandas as pd
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +32,10 @@ _TAG = re.compile(r"</?[a-z!][^<>]*>", re.I)
 _TITLE = re.compile(r"<title\b[^<>]*>([^<]*)", re.I)
 _LINK = re.compile(r"""<a\s[^<>]*?\bhref\s*=\s*(?:"([^"<>]*)"|'([^'<>]*)'|([^\s"'<>]+))""", re.I)
 _CHARSET = re.compile(rb"""charset\s*=\s*["']?([\w.:-]+)""", re.I)
+# Text types, and those of them whose tags are no text. A response without a type counts as a page.
+_TEXT_TYPE = re.compile(r"(?:text/|application/(?:[\w.-]+\+)?(?:xml|json|javascript)\s*(?:;|\Z)|\Z)", re.I)
+_PAGE_TYPE = re.compile(r"(?:text/(?:html|xml)|application/(?:[\w.-]+\+)?xml)\s*(?:;|\Z)|\Z", re.I)
+_CHUNK = re.compile(rb"\s*([0-9a-f]+)[ \t]*(?:;[^\n]*)?\r?\n", re.I)
 _SPACES = re.compile(r"[^\S\n]+")
 
 SCHEMA = (
@@ -65,19 +72,80 @@ def _decoded(payload: bytes, content_type: str) -> str:
         return payload.decode("utf-8", "replace")
 
 
+def _joined_chunks(payload: bytes) -> bytes:
+    """What a chunked payload carries; one that was stored joined is returned as it is."""
+    parts, at = [], 0
+    while at < len(payload):
+        size = _CHUNK.match(payload, at)
+        if not size:
+            return b"".join(parts) if parts else payload
+        length = int(size[1], 16)
+        if not length:
+            break
+        parts.append(payload[size.end() : size.end() + length])
+        at = size.end() + length
+    return b"".join(parts)
+
+
+def _inflated(payload: bytes, bits: int) -> bytes:
+    """All of a compressed payload that can be read, every gzip member of it."""
+    parts = []
+    while payload:
+        stream = zlib.decompressobj(bits)
+        try:
+            parts.append(stream.decompress(payload))
+        except zlib.error:
+            if not parts:
+                raise
+            break  # what follows the last member is no compressed data
+        payload = stream.unused_data
+    return b"".join(parts)
+
+
+def content_of(payload: bytes, http: dict[str, str]) -> bytes | None:
+    """The content of an HTTP payload without its encodings, or None where one is unknown or broken.
+
+    Some crawlers store decoded payloads under the original headers; a
+    payload that does not start like its encoding is taken for decoded.
+    """
+    if "chunked" in http.get("transfer-encoding", "").lower():
+        payload = _joined_chunks(payload)
+    try:
+        for coding in reversed(http.get("content-encoding", "").lower().split(",")):
+            coding = coding.strip()
+            if coding in ("gzip", "x-gzip"):
+                payload = _inflated(payload, 31) if payload.startswith(b"\x1f\x8b") else payload
+            elif coding == "deflate":
+                # Sent with or without the zlib header.
+                try:
+                    payload = _inflated(payload, 15)
+                except zlib.error:
+                    payload = _inflated(payload, -15)
+            elif coding == "zstd":
+                payload = zstandard.ZstdDecompressor().decompressobj().decompress(payload)
+            elif coding not in ("", "identity"):
+                return None
+    except (zlib.error, zstandard.ZstdError):
+        return None
+    return payload
+
+
 def _digest(block: bytes) -> str:
     return "sha1:" + base64.b32encode(hashlib.sha1(block).digest()).decode()
 
 
 def derived_records(record: bytes | None) -> list[tuple]:
-    """The two derived records of a response, as rows of ``SCHEMA``; none for anything else."""
+    """The derived records of a response, as rows of ``SCHEMA``; none for anything else."""
     version, source, block = split_headers(record or b"")
     if not version.startswith("WARC/") or source.get("warc-type") != "response" or not source.get("warc-record-id"):
         return []
     length = source.get("content-length", "")
     status, http, payload = split_headers(block[: int(length)] if length.isdecimal() else block)
-    page = _decoded(payload, http.get("content-type", ""))
-    shown = _HIDDEN.sub(" ", page)
+    kind_of_content = http.get("content-type", "").strip()
+    content = content_of(payload, http) if _TEXT_TYPE.match(kind_of_content) else None
+    page = _decoded(content or b"", kind_of_content)
+    tagged = _PAGE_TYPE.match(kind_of_content)
+    shown = _HIDDEN.sub(" ", page) if tagged else ""
     title = _TITLE.search(shown)
     about = {
         "source": source,
@@ -85,11 +153,11 @@ def derived_records(record: bytes | None) -> list[tuple]:
         "title": html.unescape(title[1]).strip() if title else None,
         "links": [html.unescape(a or b or c) for a, b, c in _LINK.findall(shown)],
     }
+    derived = [("metadata", "application/json", json.dumps(about, ensure_ascii=False))]
+    if content is not None:
+        derived.append(("conversion", "text/plain; charset=utf-8", _shown_text(shown) if tagged else page))
     made = []
-    for kind, content_type, text in (
-        ("metadata", "application/json", json.dumps(about, ensure_ascii=False)),
-        ("conversion", "text/plain; charset=utf-8", _shown_text(shown)),
-    ):
+    for kind, content_type, text in derived:
         content = text.encode("utf-8", "replace")
         source_id, target, date = source["warc-record-id"], source.get("warc-target-uri", ""), source.get("warc-date", "")
         record_id = f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{source_id} {kind}')}>"
@@ -105,9 +173,10 @@ def derived_records(record: bytes | None) -> list[tuple]:
 
 
 def derive(records: DataFrame, id_col: str, record_col: str = "record") -> DataFrame:
-    """``id_col`` and the columns of ``SCHEMA``: two rows for each response in ``records``.
+    """``id_col`` and the columns of ``SCHEMA``: two rows for each text response in ``records``.
 
-    ``record_col`` holds one whole WARC record.  Records that are null, broken
+    ``record_col`` holds one whole WARC record.  Responses that are no text, or
+    whose encoding is unknown or broken, yield only metadata.  Records that are null, broken
     or no responses yield nothing; repeated ones yield the same rows again.
     Joined in any order, the ``record`` values form a WARC file.
     """

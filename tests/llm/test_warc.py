@@ -1,8 +1,13 @@
 import base64
+import gzip
 import hashlib
 import json
+import zlib
 
-from sanitas.llm.warc import derive, page_text, split_headers
+import pytest
+import zstandard
+
+from sanitas.llm.warc import derive, derived_records, page_text, split_headers
 
 PAGE = (
     "<html><head><title>A &amp; B</title><style>p{}</style><script>var a='<a href=no>';</script></head>"
@@ -46,3 +51,44 @@ def test_unclosed_markup_takes_linear_time():
     assert page_text("a<!--" * 200_000) == "a"
     assert page_text("<script>" * 100_000) == ""
     assert page_text("x" + "<" * 300_000).startswith("x<")
+
+
+def stored_as_sent(headers, payload):
+    """A made-up response, stored as it was sent."""
+    http = f"HTTP/1.1 200 OK\r\n{headers}\r\n\r\n".encode() + payload
+    return b"WARC/1.0\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:uuid:2>\r\n\r\n" + http
+
+
+def derived(headers, payload):
+    """Content of each derived record by its type."""
+    rows = derived_records(stored_as_sent(headers, payload))
+    return {row[0]: split_headers(row[-1])[2].removesuffix(b"\r\n\r\n").decode() for row in rows}
+
+
+BODY = "<title>T</title><p>café 1 &lt; 2</p>".encode()
+CHUNKED = b"5;x=y\r\n" + BODY[:5] + b"\r\n" + f"{len(BODY) - 5:X}\r\n".encode() + BODY[5:] + b"\r\n0\r\n\r\n"
+DEFLATED = zlib.compress(BODY)
+
+
+@pytest.mark.parametrize("headers,payload", [
+    ("Content-Type: text/html\r\nContent-Encoding: gzip", gzip.compress(BODY)),
+    ("Content-Type: text/html\r\nContent-Encoding: gzip", gzip.compress(BODY[:9]) + gzip.compress(BODY[9:]) + b"\0\0"),
+    ("Content-Type: text/html\r\nContent-Encoding: gzip", BODY),
+    ("Content-Encoding: deflate", DEFLATED),
+    ("Content-Encoding: deflate", DEFLATED[2:-4]),
+    ("Content-Encoding: zstd", zstandard.compress(BODY)),
+    ("Transfer-Encoding: chunked", CHUNKED),
+    ("Transfer-Encoding: chunked", BODY),
+    ("Transfer-Encoding: chunked\r\nContent-Encoding: gzip", b"%x\r\n" % len(gzip.compress(BODY)) + gzip.compress(BODY)),
+])
+def test_encodings_are_undone(headers, payload):
+    got = derived(headers, payload)
+    assert got["conversion"] == "T\ncafé 1 < 2" and json.loads(got["metadata"])["title"] == "T"
+
+
+def test_only_text_is_converted():
+    assert list(derived("Content-Type: image/png", b"\x89PNG\r\n<title>x</title>")) == ["metadata"]
+    assert list(derived("Content-Type: text/html\r\nContent-Encoding: br", b"\x0b")) == ["metadata"]
+    assert list(derived("Content-Type: text/html\r\nContent-Encoding: gzip", b"\x1f\x8bbroken")) == ["metadata"]
+    plain = "Content-Type: text/plain; charset=utf-8\r\nTransfer-Encoding: chunked"
+    assert derived(plain, b"a <b> c\nd")["conversion"] == "a <b> c\nd"
