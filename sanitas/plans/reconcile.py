@@ -91,25 +91,30 @@ def csv_lines(df: DataFrame, cols) -> DataFrame:
     return text.select(F.concat_ws(",", *[csv_field(F.col(c)) for c in cols]).alias("line"))
 
 
-def checksum(lines: DataFrame) -> DataFrame:
-    """Order-independent checksum: the sum of the first 15 hex digits of each line's MD5, as text."""
-    part = F.conv(F.substring(F.md5("line"), 1, 15), 16, 10).cast("decimal(38,0)")
-    return lines.agg(F.coalesce(F.sum(part), F.lit(0).cast("decimal(38,0)")).cast("string").alias("sum"))
-
-
 def round_trip(spark: SparkSession, csv_dir: str, loaded_dir: str) -> DataFrame:
-    """Per table: checksums of source records and of the re-exported loaded rows, and differing lines."""
+    """Per table: checksums of source records and of the re-exported loaded rows, and differing lines.
+
+    A checksum is the sum of the first 15 hex digits of each line's MD5, so
+    order does not matter.  Both sides are read once and counted by line
+    together, which gives the checksums and the differences.
+    """
+    zero = F.lit(0).cast("decimal(38,0)")
     parts = []
     for name, spec in SPECS.items():
         cols = spec.column_names
-        src = csv_lines(read_csv_text(spark, f"{csv_dir}/{name}"), cols)
-        exp = csv_lines(read_register_table(spark, loaded_dir, name), cols)
-        diff = src.exceptAll(exp).unionByName(exp.exceptAll(src)).agg(F.count(F.lit(1)).alias("n_diff"))
-        sums = checksum(src).withColumnRenamed("sum", "source_sum").join(
-            checksum(exp).withColumnRenamed("sum", "export_sum"), how="inner"
+        source = csv_lines(read_csv_text(spark, f"{csv_dir}/{name}"), cols).withColumn("side", F.lit(1))
+        loaded = csv_lines(read_register_table(spark, loaded_dir, name), cols).withColumn("side", F.lit(-1))
+        lines = source.unionByName(loaded).groupBy("line").agg(
+            F.count_if(F.col("side") == 1).alias("in_source"), F.count_if(F.col("side") == -1).alias("in_export")
         )
+        digest = F.conv(F.substring(F.md5("line"), 1, 15), 16, 10).cast("decimal(20,0)")
+        sums = [
+            F.coalesce(F.sum((digest * F.col(n)).cast("decimal(38,0)")), zero).cast("decimal(38,0)").cast("string").alias(out)
+            for n, out in (("in_source", "source_sum"), ("in_export", "export_sum"))
+        ]
+        differing = F.coalesce(F.sum(F.abs(F.col("in_source") - F.col("in_export"))), F.lit(0)).cast("bigint")
         parts.append(
-            sums.join(diff, how="inner").select(
+            lines.agg(*sums, differing.alias("n_diff")).select(
                 F.lit(name).alias("table_name"), "source_sum", "export_sum",
                 (F.col("source_sum") == F.col("export_sum")).alias("ok"), "n_diff",
             )

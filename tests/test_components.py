@@ -1,4 +1,4 @@
-from sanitas.operators.components import connected_components
+from sanitas.operators.components import connected_components, star_links
 from sanitas.operators.ranking import range_positions
 from sanitas.operators.sequence import previous_in_group
 from pyspark.sql import Window
@@ -42,3 +42,29 @@ def test_range_operators_match_windows_on_many_rows(spark):
             assert got.exceptAll(want.select(got.columns)).count() == 0
         finally:
             spark.conf.unset("spark.sql.exchange.reuse")
+
+
+def test_a_value_that_most_records_hold_is_split(spark):
+    """Without broadcasts, the join of a very frequent value runs in several tasks."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64KB",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64KB",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.files.maxPartitionBytes": "128KB",
+        "spark.sql.files.openCostInBytes": "1KB",
+    }
+    # Ids that compress badly, so that the frequent value is large in the shuffle too.
+    records = spark.range(200_000).select(
+        F.xxhash64("id").alias("id"), F.when(F.col("id") % 5 > 0, "0400").otherwise(F.col("id").cast("string")).alias("phone")
+    )
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        links = star_links(records, "id", ["phone"])
+        assert len(links.collect()) == 160_000 - 1
+        assert "skew=true" in links._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for key in settings:
+            spark.conf.unset(key)
