@@ -14,13 +14,15 @@ import argparse
 import inspect
 import sys
 
-from sanitas.plans import audit_history, lab, lab_flags, register, register_store, statements, survey
+from sanitas.plans import (
+    audit_history, lab, lab_flags, nowcast, register, register_store, research, statements, survey,
+)
 
 
 def jobs() -> dict:
     """Every job taking ``(spark, tables_dir)``, by name."""
     out = {}
-    for module in (survey, register, register_store, audit_history, statements, lab, lab_flags):
+    for module in (survey, register, register_store, audit_history, statements, nowcast, research, lab, lab_flags):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ != module.__name__ or name.startswith("_"):
                 continue

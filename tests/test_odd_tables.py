@@ -2,11 +2,11 @@
 
 import pytest
 
-from sanitas.plans import lab, lab_flags, register, register_store, statements, survey
+from sanitas.plans import lab, lab_flags, nowcast, register, register_store, research, statements, survey
 from sanitas.plans.reference_sql import reference_sql, reference_sql_names
 from tests.oracle import assert_same_rows
 
-MODULES = (survey, register, register_store, lab, lab_flags, statements)
+MODULES = (survey, register, register_store, lab, lab_flags, statements, nowcast, research)
 
 
 def _job(name):
