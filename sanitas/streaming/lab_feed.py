@@ -6,6 +6,10 @@ the same gate as the batch job, and appends accepted reports and the gated
 errors of rejected files to their tables.  The checkpoint records which
 files were processed, so a restart resumes without reprocessing, and the
 per-batch sink makes a replayed batch harmless.
+
+A micro-batch has fixed costs of several seconds, whatever it holds.  Where
+many files wait, limit it by bytes rather than by files: small files then share
+one, and their number grows with the data, not with the count of files.
 """
 
 from __future__ import annotations
@@ -28,7 +32,10 @@ ERROR_DDL = "feed_file string, line_no bigint, stage int, column string, value s
 
 class LabFeedStream:
     def __init__(self, spark: SparkSession, input_dir: str, output_dir: str, checkpoint_dir: str,
-                 max_files_per_trigger: int | None = None, batch_partitions: int | None = None):
+                 max_files_per_trigger: int | None = None, batch_partitions: int | None = None,
+                 max_bytes_per_trigger: int | None = None):
+        if max_files_per_trigger and max_bytes_per_trigger:
+            raise ValueError("limit a trigger by files or by bytes, not by both")
         self.spark = spark
         self.batch_partitions = batch_partitions
         self.input_dir = input_dir
@@ -36,11 +43,15 @@ class LabFeedStream:
         self.errors_dir = f"{output_dir}/errors"
         self.checkpoint_dir = checkpoint_dir
         self.max_files = max_files_per_trigger
+        self.max_bytes = max_bytes_per_trigger
 
     def _source(self) -> DataFrame:
         reader = self.spark.readStream.option("lineSep", "\n")
         if self.max_files:
             reader = reader.option("maxFilesPerTrigger", str(self.max_files))
+        if self.max_bytes:
+            # Files stay whole; one that is larger than the limit has a batch of its own.
+            reader = reader.option("maxBytesPerTrigger", str(self.max_bytes))
         lines = reader.text(self.input_dir)
         return lines.select(
             F.col("_metadata.file_path").alias("_path"),

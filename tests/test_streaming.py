@@ -4,6 +4,7 @@ import datetime as dt
 import os
 import shutil
 
+from pyspark.sql import functions as F
 
 from sanitas.functions.lab_fields import REQUIRED_COLUMNS
 from sanitas.plans import lab
@@ -53,6 +54,23 @@ def test_lab_feed_stream_processes_each_file_once(spark, scratch):
     assert errors == {(names[1], 3, "bad_date"), (names[2], 2, "ct_duplicate_key")}
 
 
+def test_small_lab_files_share_a_micro_batch(spark, scratch):
+    inbox, sizes = os.path.join(scratch, "in"), []
+    os.makedirs(inbox)
+    for i in range(12):
+        # The last file alone is larger than a whole batch may be.
+        lines = [HEADER, *[_line(f"{i}-{n}") for n in range(200 if i == 11 else 2)]]
+        with open(os.path.join(inbox, f"labfeed_20220101_{i:05}.csv"), "w", newline="") as fh:
+            sizes.append(fh.write("".join(f'"{line}"\r\n' for line in lines)))
+    job = LabFeedStream(spark, inbox, os.path.join(scratch, "out"), os.path.join(scratch, "ckpt"), batch_partitions=2,
+                        max_bytes_per_trigger=sum(sizes[:11]))
+    job.run_available()
+    batches = spark.read.parquet(job.reports_dir).groupBy("feed_file").agg(F.collect_set("batch_id").alias("ids")).collect()
+    assert len(batches) == 12 and all(len(r.ids) == 1 for r in batches)
+    assert len({r.ids[0] for r in batches}) <= 3
+    assert job.report().count() == 11 * 2 + 200
+
+
 def _episodes(spark, rows):
     return spark.createDataFrame(rows, EPISODE.ddl)
 
