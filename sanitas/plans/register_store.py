@@ -18,7 +18,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sanitas.operators.constraints import orphan_keys
 from sanitas.operators.versions import latest_versions
 from sanitas.plans.register import PERSON, SPECS, VACCINE, read_extracts
 from sanitas.session import checkpoint_root, read_if_present, run_folder
@@ -29,6 +28,9 @@ from sanitas.sources.typed import TypeCheckError, type_violations, typed_select
 # Spark's name for the directory of a null partition value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# Versions that one number can tell apart, a bit for each.
+VERSION_BLOCK = 62
+
 _LOG = (
     "number int, version string, table_name string, folder string, written array<string>, emptied array<string>, "
     "rows_received bigint, inserted bigint, changed bigint, stored_rows bigint"
@@ -72,17 +74,22 @@ class RegisterStore:
             raise LookupError(f"version {version} is not published")
         return self._rows(name, self._places(name, version))
 
-    def every_version(self, name: str) -> DataFrame:
-        """The table's rows in every version, with the ``version``; each stored file is read once."""
-        spec, live = SPECS[name], []
-        for version in self.versions():
-            live += [(version, part, folder) for part, folder in self._places(name, version).items()]
+    def held_rows(self, name: str) -> DataFrame:
+        """The table's stored rows, each once a block of versions, with those that hold it.
+
+        Bit ``i`` of ``held`` stands for the version at place ``block * VERSION_BLOCK + i`` of ``versions()``.
+        """
+        spec, live = SPECS[name], {}
+        for place, version in enumerate(self.versions()):
+            block, bit = divmod(place, VERSION_BLOCK)
+            for part, folder in self._places(name, version).items():
+                live[part, folder, block] = live.get((part, folder, block), 0) | 1 << bit
         if not live:
-            return self.spark.createDataFrame([], f"{spec.ddl}, version string")
+            return self.spark.createDataFrame([], f"{spec.ddl}, block int, held bigint")
         part = _part_of(spec.partition_column).alias("_part")
-        rows = self._read(name, sorted({(part, folder) for _, part, folder in live})).select("*", part)
-        places = self.spark.createDataFrame(live, "version string, _part string, load string")
-        return rows.join(places, ["load", "_part"]).select(*spec.column_names, "version")
+        rows = self._read(name, sorted({(part, folder) for part, folder, _ in live})).select("*", part)
+        places = self.spark.createDataFrame([(*k, v) for k, v in live.items()], "_part string, load string, block int, held bigint")
+        return rows.join(F.broadcast(places), ["load", "_part"]).select(*spec.column_names, "block", "held")
 
     def _log(self) -> list:
         return sorted(read_if_present(self.spark, f"{self.dir}/published", _LOG).collect(), key=lambda r: r.number)
@@ -230,21 +237,33 @@ _CHECKED = {"episode": ("person_id", PERSON.name), "status": ("vaccination_id",
 
 
 def version_report(store: RegisterStore) -> DataFrame:
-    """Rows of every table in every version, and how many refer to a row that the same version lacks."""
-    tables = {name: store.every_version(name) for name in SPECS}
+    """Rows of every table in every version, and how many refer to a row that the same version lacks.
+
+    A row that several versions share is looked up once for all of them.
+    """
+    tables = {name: store.held_rows(name) for name in SPECS}
+    known = [(v, *divmod(place, VERSION_BLOCK)) for place, v in enumerate(store.versions())]
+    every = store.spark.createDataFrame([(v, block, 1 << bit) for v, block, bit in known], "version string, _block int, bit bigint")
     parts = []
     for name, rows in tables.items():
-        counts = rows.groupBy("version").agg(F.count(F.lit(1)).alias("n_rows"))
-        missing = F.lit(None)
+        lacking = F.lit(0).cast("bigint")
         if name in _CHECKED:
             column, parent = _CHECKED[name]
-            orphans = orphan_keys(rows, ["version", column], tables[parent], ["version", column])
-            counts = counts.join(orphans.groupBy("version").agg(F.sum("n_rows").alias("missing")), "version", "left")
-            missing = F.coalesce("missing", F.lit(0))
-        every = store.spark.createDataFrame([(v,) for v in store.versions()], "version string")
-        parts.append(every.join(counts, "version", "left").select(
-            F.col("version").cast("int").alias("version"), F.lit(name).alias("table_name"),
-            F.coalesce("n_rows", F.lit(0)).cast("bigint").alias("n_rows"), missing.cast("bigint").alias("unmatched"),
+            found = tables[parent].groupBy("block", column).agg(F.bit_or("held").alias("found"))
+            keys = rows.groupBy("block", "held", column).agg(F.count(F.lit(1)).alias("n"))
+            counts = keys.join(found, ["block", column], "left")
+            absent = F.col("held").bitwiseAND(F.bitwise_not(F.coalesce("found", F.lit(0))))
+            lacking = F.when(F.col(column).isNull(), lacking).otherwise(absent)
+        else:
+            counts = rows.groupBy("block", "held").agg(F.count(F.lit(1)).alias("n"))
+        groups = counts.groupBy("block", "held", lacking.alias("lacking")).agg(F.sum("n").alias("n"))
+        holds = (F.col("block") == F.col("_block")) & (F.col("held").bitwiseAND(F.col("bit")) != 0)
+        missing = F.sum(F.when(F.col("lacking").bitwiseAND(F.col("bit")) != 0, F.col("n")))
+        parts.append(every.join(groups, holds, "left").groupBy("version").agg(
+            F.coalesce(F.sum("n"), F.lit(0)).alias("n_rows"), F.coalesce(missing, F.lit(0)).alias("missing"),
+        ).select(
+            F.col("version").cast("int").alias("version"), F.lit(name).alias("table_name"), F.col("n_rows").cast("bigint"),
+            (F.col("missing") if name in _CHECKED else F.lit(None)).cast("bigint").alias("unmatched"),
         ))
     return reduce(DataFrame.unionByName, parts)
 

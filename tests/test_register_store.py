@@ -6,7 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from sanitas.plans import register
+from sanitas.plans import register, register_store
 from sanitas.plans.reference_sql import reference_sql
 from sanitas.plans.register_store import Delivery, RegisterStore, merge_deliveries, publish_years, register_versions
 from sanitas.sources.typed import TypeCheckError
@@ -105,6 +105,25 @@ def test_a_load_that_stops_leaves_the_last_version(spark, scratch, monkeypatch):
         store.table("person", "2019")
 
 
+def test_rows_shared_by_versions_are_counted_in_each(spark, scratch, monkeypatch):
+    # Two versions a block, so that the third one begins another.
+    monkeypatch.setattr(register_store, "VERSION_BLOCK", 2)
+    store, day = RegisterStore(spark, f"{scratch}/store"), dt.date(2020, 1, 1)
+
+    def status(key, vaccination):
+        return spark.createDataFrame([(key, vaccination, "x", day.replace(day=key), day)], register.STATUS.ddl)
+
+    episode = spark.createDataFrame([(20, 1, 101, day, "s", "p", "l", day)], register.EPISODE.ddl)
+    store.publish("1", {"status": status(1, 20)})
+    store.publish("2", {"status": status(2, 30), "episode": episode})
+    store.publish("3", {"status": status(3, None)})
+    assert store.held_rows("status").count() == 3 + 2
+    report = {(r.version, r.table_name): (r.n_rows, r.unmatched) for r in register_store.version_report(store).collect()}
+    assert [report[v, "status"] for v in (1, 2, 3)] == [(1, 1), (2, 1), (3, 1)]
+    assert [report[v, "episode"] for v in (1, 2, 3)] == [(0, 0), (1, 1), (1, 1)]
+    assert report[3, "person"] == (0, None)
+
+
 def test_versions_match_sql_and_the_current_tables(spark, sf_small, scratch):
     assert_same_rows(register_versions(spark, sf_small), reference_sql("register_versions"), sf_small)
     store, extracts = RegisterStore(spark, f"{scratch}/store"), register.read_extracts(spark, sf_small, ["status", "vaccine"])
