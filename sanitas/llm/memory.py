@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 # About what a dictionary takes for an entry.
 _ENTRY_BYTES = 100
@@ -37,3 +37,28 @@ class WordMemory:
 
     def forget(self) -> None:
         self.found, self.held_bytes = {}, 0
+
+
+class LearningMemory(WordMemory):
+    """Works a result out with ``work_out`` when ``found`` is asked for it the first time."""
+
+    def __init__(self, most_bytes: int, work_out: Callable[[str], object]):
+        super().__init__(most_bytes)
+        self.work_out = work_out
+        self.forget()
+
+    def forget(self) -> None:
+        self.found, self.held_bytes = _Results(self), 0
+
+    def unknown(self, words: Iterable[str]) -> set[str]:
+        # A set's difference would walk through all results, as they are no plain dictionary.
+        return {word for word in words if word not in self.found}
+
+
+class _Results(dict):
+    def __init__(self, memory: LearningMemory):
+        self.memory = memory
+
+    def __missing__(self, word: str):
+        self.memory.learn(word, self.memory.work_out(word))
+        return self[word]

@@ -15,9 +15,12 @@ lists them with the number of ids before each.
 
 from __future__ import annotations
 
+import functools
 import os
+import re
 import struct
 import uuid
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,8 +30,9 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.normalizers import ByteLevel
 
-from sanitas.llm.memory import WordMemory
+from sanitas.llm.memory import LearningMemory
 
 VOCABULARY = "word_bpe_49k.json"
 # Closes every document.
@@ -42,6 +46,15 @@ _DOCS_AT_ONCE = 2_000
 # Memory for the ids of remembered words.
 REMEMBERED_BYTES = 48 << 20
 
+# Characters of which normalization changes nothing but the case, in words without others.  The bar
+# is left out, as it is part of special tokens.
+_SMALL = "a-z\u00df-\u00f6\u00f8-\u00ff\u0100-\u012f\u0132-\u0148\u014a-\u017e\u0400-\u045f"
+_PLAIN = _SMALL + "A-Z\u00c0-\u00d6\u00d8-\u00de!-@\\[-`{}~\u00a1\u00a7\u00ab\u00b0\u00b7\u00bb\u00bf\u2010-\u2027\u20ac"
+_OTHER = re.compile(f"[^{_PLAIN} \t\n\r]")
+_OTHER_WORD = re.compile(f"(?<![^ \t\n\r])[{_PLAIN}]*+[^ \t\n\r]+")
+# How the vocabulary cuts plain text in lower case.
+_RUN = re.compile(f"[{_SMALL}]+|'(?:s|t|re|ve|m|ll|d)|[0-9]|[^\\s0-9{_SMALL}]+")
+
 _TRAILER = struct.Struct("<QQQIH4s")
 _MAGIC = b"TOK1"
 
@@ -156,26 +169,47 @@ class TokenFile:
         return unpack_ids(packed, self.width, stop - skipped)[start - skipped :]
 
 
+@functools.lru_cache(maxsize=1)
+def _tokenizer(definition: str) -> Tokenizer:
+    """Read once by a process, also for several tasks."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    return Tokenizer.from_str(definition)
+
+
 class WordEncoder:
     """The ids that ``tokenizers`` gives for whole texts.
 
-    No token of this vocabulary runs over white space, so every word is encoded
-    once and remembered.  When the memory for that is used up, all are forgotten.
+    The vocabulary cuts lower-cased text into runs of letters, single digits and
+    runs of signs, and no token runs over such a cut.  Every run is encoded once
+    and remembered, whatever stands around it.  Words with characters that
+    normalization may change or join are encoded and remembered whole.  When the
+    memory for all that is used up, everything is forgotten.
     """
 
     def __init__(self, definition: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer = _tokenizer(definition)
+        self._merge, self._byte_signs = self._tokenizer.model.tokenize, ByteLevel().normalize_str
         self.vocabulary_size = self._tokenizer.get_vocab_size(with_added_tokens=True)
-        self.known = WordMemory(REMEMBERED_BYTES)
+        self.known = LearningMemory(REMEMBERED_BYTES, self._run_ids)
 
     def encode(self, text: str) -> np.ndarray:
         self.known.make_room()
-        words = text.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ")
-        new = list(self.known.unknown(words))
-        for at in range(0, len(new), 10_000):
-            self._learn(new[at : at + 10_000])
-        return np.frombuffer(b"".join(map(self.known.found.__getitem__, words)), "<u4")
+        whole = _OTHER_WORD.findall(text) if _OTHER.search(text) else []
+        if whole:
+            # A zero, which is no plain character, keeps the place of each of these words.
+            text = _OTHER_WORD.sub("\0", text)
+        runs = _RUN.findall(text.lower())
+        if whole:
+            new = list(self.known.unknown(whole))
+            for at in range(0, len(new), 10_000):
+                self._learn(new[at : at + 10_000])
+            words = iter(whole)
+            runs = [next(words) if run == "\0" else run for run in runs]
+        return np.frombuffer(b"".join(map(self.known.found.__getitem__, runs)), "<u4")
+
+    def _run_ids(self, run: str) -> bytes:
+        """The ids of a run, which is normalized and cut already, so only merges are left."""
+        return array("I", [token.id for token in self._merge(run if run.isascii() else self._byte_signs(run))]).tobytes()
 
     def _learn(self, words: list[str]) -> None:
         # One call for many words costs half as much as a call for each.

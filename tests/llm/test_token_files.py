@@ -1,6 +1,7 @@
 """Packed token files: round trips, random access and equality with the tokenizer."""
 
 import os
+import random
 import zlib
 
 import numpy as np
@@ -62,6 +63,27 @@ def test_words_encoded_alone_equal_whole_texts():
         assert encoder.known.held_bytes < 7_000
 
 
+def test_any_mix_of_characters_equals_whole_texts():
+    with open(os.path.join(FOLDER, token_files.VOCABULARY), encoding="utf-8") as file:
+        encoder = WordEncoder(file.read())
+    tokenizer = Tokenizer.from_file(os.path.join(FOLDER, token_files.VOCABULARY))
+    plain = [chr(c) for c in range(0x2100) if not token_files._OTHER.match(chr(c))]
+    other = [*"\0\x1c\x85\xa0\u0301\u0308\u0130\u017f\u03a3\u2003\u4f60\u00bd\u00aa\u00ad|", "<|endoftext|>"]
+    pick = random.Random(4)
+    for letters in (plain, "'stremvld ST!3"):
+        for share in (0, 0.1):
+            for _ in range(2_000):
+                text = "".join(pick.choice(other if pick.random() < share else letters) for _ in range(20))
+                assert encoder.encode(text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids, ascii(text)
+
+
+def test_a_run_of_letters_is_encoded_once_whatever_stands_around_it():
+    with open(os.path.join(FOLDER, token_files.VOCABULARY), encoding="utf-8") as file:
+        encoder = WordEncoder(file.read())
+    encoder.encode("Quillberry, quillberry. (QUILLBERRY) quillberry's \u201cquillberry\u201d")
+    assert [word for word in encoder.known.found if "quill" in word.lower()] == ["quillberry"]
+
+
 def test_store(spark, scratch, monkeypatch):
     monkeypatch.setattr(token_files, "FILE_IDS", 20_000)
     rows = [*enumerate(TEXTS), (3, "another third text"), (None, "no id"), (None, "no id")]
