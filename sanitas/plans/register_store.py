@@ -18,12 +18,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sanitas.operators.versions import latest_versions
 from sanitas.plans.register import PERSON, SPECS, VACCINE, read_extracts
-from sanitas.session import checkpoint_root, read_if_present, run_folder
+from sanitas.session import read_if_present, run_folder
 from sanitas.sources.csv_files import read_csv_text
 from sanitas.sources.parquet import overwrite_partitioned, write_tasks
-from sanitas.sources.typed import TypeCheckError, type_violations, typed_select
+from sanitas.sources.typed import TypeCheckError, typed_rows
 
 # Spark's name for the directory of a null partition value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -31,6 +30,9 @@ NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # Versions that one number can tell apart, a bit for each.
 VERSION_BLOCK = 62
 
+# Keys with several versions that are sent to every task of a merge; more are joined by a shuffle.
+BROADCAST_KEYS = 2_000_000
+
 _LOG = (
     "number int, version string, table_name string, folder string, written array<string>, emptied array<string>, "
     "rows_received bigint, inserted bigint, changed bigint, stored_rows bigint"
@@ -132,67 +134,87 @@ class RegisterStore:
         log = self._log()
         if version in {r.version for r in log}:
             return False
-        received = {name: _checked_rows(rows, name) for name, rows in extracts.items()}
+        received = {name: _received(rows, name) for name, rows in extracts.items()}
         number, folder = max((r.number for r in log), default=0) + 1, uuid.uuid4().hex[:12]
         stored = {r.table_name: r.stored_rows for r in log}
         entries = []
-        for name, rows in extracts.items():
-            typed = typed_select(rows, SPECS[name])
+        for name, (rows, count) in received.items():
             if name in whole:
-                typed.write.parquet(f"{self.dir}/data/{name}/load={folder}")
-                entry = ([""], [], received[name], received[name], 0, received[name])
+                rows.write.parquet(f"{self.dir}/data/{name}/load={folder}")
+                entry = ([""], [], count, count, 0, count)
             else:
-                written, emptied, inserted, changed = self._merge(name, typed, folder)
-                entry = (written, emptied, received[name], inserted, changed, stored.get(name, 0) + inserted)
+                held = stored.get(name, 0)
+                written, emptied, inserted, changed = self._merge(name, rows, count, held, folder)
+                entry = (written, emptied, count, inserted, changed, held + inserted)
             entries.append((number, version, name, folder, *entry))
         # One file, so readers see all entries or none.
         self.spark.createDataFrame(entries, _LOG).coalesce(1).write.mode("append").parquet(f"{self.dir}/published")
         return True
 
-    def _merge(self, name: str, extract: DataFrame, folder: str) -> tuple[list[str], list[str], int, int]:
-        """Write the partitions that ``extract`` changes; ``(written, emptied, inserted, changed)``."""
+    def _merge(
+        self, name: str, incoming: DataFrame, received: int, stored: int, folder: str
+    ) -> tuple[list[str], list[str], int, int]:
+        """Write the partitions that ``incoming`` changes; ``(written, emptied, inserted, changed)``.
+
+        Only keys that came more than once or are stored already have versions to
+        compare.  All other rows are written as they are.
+        """
         spec, places = SPECS[name], self._places(name)
         key, date = spec.primary_key[0], spec.partition_column
-        checkpoint_root(self.spark)
-        part = _part_of(date)
-        incoming = latest_versions(extract, key).checkpoint()
+        part = _part_of(date).alias("part")
         touched = {r[0] for r in incoming.select(part).distinct().collect()}
-        folders = sorted(set(places.values()))
-        if date and folders:
+        repeated = incoming.groupBy(key).count().where("count > 1").select(key, F.lit(None).cast("string").alias("part"))
+        if places:
             # The partitions that hold older versions, found without reading the tables.
-            index = self.spark.read.schema(f"{key} bigint, part string, load string").parquet(f"{self.dir}/keys/{name}")
-            held = index.where(F.col("load").isin(folders)).join(incoming.select(key), key, "left_semi")
-            touched |= {r[0] for r in held.select("part").distinct().collect()}
+            held = self._keys(name, places).join(incoming.select(key), key, "left_semi")
+            repeated = repeated.unionByName(held)
+        repeated = _stored(repeated)
+        touched |= {r[0] for r in repeated.where("part IS NOT NULL").select("part").distinct().collect()}
         old = self._rows(name, {p: f for p, f in places.items() if p in touched})
 
+        several = _stored(repeated.select(key).distinct().withColumn("_several", F.lit(True)))
+        if several.count() <= BROADCAST_KEYS:
+            several = F.broadcast(several)
+        rows = old.withColumn("_held", F.lit(True)).unionByName(incoming.withColumn("_held", F.lit(False)))
+        rows = rows.join(several, key, "left").withColumn("_several", F.coalesce("_several", F.col(key).isNull()))
+
         others = [c for c in spec.column_names if c not in (key, "extract_date")]
-        row = F.struct("extract_date", *others)
-        rows = old.select(key, row.alias("row"), F.lit(True).alias("held")).unionByName(
-            incoming.select(key, row.alias("row"), F.lit(False).alias("held"))
+        compared = rows.where("_several").select(key, F.struct("extract_date", *others).alias("row"), "_held")
+        newest = compared.groupBy(key).agg(
+            F.max("row").alias("row"), F.max(F.when(F.col("_held"), F.col("row"))).alias("old"), F.count_if(~F.col("_held")).alias("_came")
         )
-        newest = rows.groupBy(key).agg(F.max("row").alias("row"), F.max(F.when(F.col("held"), F.col("row"))).alias("old"))
         same = reduce(lambda a, b: a & b, [F.col(f"row.{c}").eqNullSafe(F.col(f"old.{c}")) for c in others])
         change = F.when(F.col("old").isNull(), "inserted").when(~same, "changed")
         columns = [F.col(c) if c == key else F.col(f"row.{c}").alias(c) for c in spec.column_names]
-        merged = newest.select(*columns, change.alias("_change")).checkpoint()
-
-        counts = merged.groupBy(part.alias("part")).agg(
-            F.count(F.lit(1)).alias("n"), F.count_if(F.col("_change") == "inserted").alias("inserted"),
-            F.count_if(F.col("_change") == "changed").alias("changed"),
-        ).collect()
+        newest = _stored(newest.select(*columns, change.alias("_change"), "_came"))
+        counts = newest.agg(
+            F.count_if(F.col("_change") == "inserted").alias("inserted"), F.count_if(F.col("_change") == "changed").alias("changed"),
+            F.coalesce(F.sum("_came"), F.lit(0)).alias("came"),
+        ).first()
+
+        single = rows.where(~F.col("_several")).withColumn("_change", F.when(~F.col("_held"), "inserted"))
+        merged = single.select(*spec.column_names, "_change").unionByName(newest.drop("_came"))
         target = f"{self.dir}/data/{name}/load={folder}"
         if date:
-            tasks = write_tasks(self.spark, sum(r.n for r in counts))
             # Nobody reads the folder before it is published, so tasks may put their files in place themselves.
             direct = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
-            overwrite_partitioned(merged.drop("_change"), target, date, [key], tasks, direct)
-            new = merged.where(F.col("_change").isNotNull()).select(key, part.alias("part"))
+            overwrite_partitioned(merged.drop("_change"), target, date, [key], write_tasks(self.spark, stored + received), direct)
+            new = merged.where(F.col("_change").isNotNull()).select(key, part)
             new.write.parquet(f"{self.dir}/keys/{name}/load={folder}")
         else:
             merged.drop("_change").write.parquet(target)
-        written = sorted(r.part for r in counts)
+        written = sorted(r[0] for r in self.spark.read.schema(spec.ddl).parquet(target).select(part).distinct().collect())
         emptied = sorted(touched & set(places) - set(written))
-        return written, emptied, sum(r.inserted for r in counts), sum(r.changed for r in counts)
+        return written, emptied, received - counts["came"] + counts["inserted"], counts["changed"]
+
+    def _keys(self, name: str, places: dict[str, str]) -> DataFrame:
+        """The key and partition of every stored row, and maybe of versions before it."""
+        spec = SPECS[name]
+        key = spec.primary_key[0]
+        if not spec.partition_column:
+            return self._rows(name, places).select(key, F.lit("").alias("part"))
+        index = self.spark.read.schema(f"{key} bigint, part string, load string").parquet(f"{self.dir}/keys/{name}")
+        return index.where(F.col("load").isin(sorted(set(places.values())))).select(key, "part")
 
 
 def _part_of(date: str | None) -> Column:
@@ -200,12 +222,20 @@ def _part_of(date: str | None) -> Column:
     return F.coalesce(F.col(date).cast("string"), F.lit(NULL_PARTITION)) if date else F.lit("")
 
 
-def _checked_rows(extract: DataFrame, name: str) -> int:
-    """The number of rows; raises if a column is missing or a value does not fit its type."""
-    found = extract.agg(F.count(F.lit(1)).alias("n"), type_violations(extract, SPECS[name]).alias("bad")).first()
+def _stored(rows: DataFrame) -> DataFrame:
+    """``rows`` written to a folder of this run, so that they are computed once and their size is known."""
+    path = run_folder(rows.sparkSession, "merge")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _received(extract: DataFrame, name: str) -> tuple[DataFrame, int]:
+    """The typed rows and their number; raises if a column is missing or a value does not fit its type."""
+    typed = _stored(typed_rows(extract, SPECS[name], "_bad"))
+    found = typed.agg(F.count(F.lit(1)).alias("n"), F.sum("_bad").alias("bad")).first()
     if found["bad"]:
         raise TypeCheckError(f"{name}: {found['bad']} values do not fit their declared types")
-    return found["n"]
+    return typed.drop("_bad"), found["n"]
 
 
 def merge_deliveries(store: RegisterStore, deliveries: list[Delivery]) -> DataFrame:

@@ -30,7 +30,10 @@ def read_csv_text(spark: SparkSession, path: str, wrapped: bool = False) -> Data
     if not wrapped:
         return spark.read.options(**_TEXT_OPTIONS).csv(path)
     lines = spark.read.option("lineSep", "\n").text(path)
-    repaired = lines.select(F.regexp_replace("value", r'^"(.*)"\r?$', "$1").alias("text")).where(F.col("text") != "")
+    ending = F.when(F.endswith("value", F.lit('"\r')), 3).when(F.endswith("value", F.lit('"')), 2)
+    inner = F.col("value").substr(F.lit(2), F.length("value") - ending)
+    wraps = F.startswith("value", F.lit('"')) & (F.length("value") >= ending)
+    repaired = lines.select(F.when(wraps, inner).otherwise(F.col("value")).alias("text")).where(F.col("text") != "")
     first = repaired.first()
     if first is None:
         raise TypeCheckError(f"{path}: no header line")

@@ -45,3 +45,13 @@ def type_violations(df: DataFrame, spec: TableSpec) -> Column:
         raise TypeCheckError(f"{spec.name}: missing declared columns {missing}")
     flags = [flag.cast("int") for _, flag in violation_flags(df, spec)]
     return F.coalesce(F.sum(reduce(lambda a, b: a + b, flags)), F.lit(0))
+
+
+def typed_rows(df: DataFrame, spec: TableSpec, violations: str) -> DataFrame:
+    """``typed_select`` with one more column, which counts each row's values that do not fit."""
+    missing = missing_columns(df, spec)
+    if missing:
+        raise TypeCheckError(f"{spec.name}: missing declared columns {missing}")
+    flags = [flag.cast("int") for _, flag in violation_flags(df, spec)]
+    values = [F.col(c).try_cast(t).alias(c) for c, t in spec.columns]
+    return df.select(*values, reduce(lambda a, b: a + b, flags).alias(violations))

@@ -46,6 +46,24 @@ def test_deliveries_merge_once_and_move_rows_between_dates(spark, scratch):
     assert store.ledger().count() == 2
 
 
+@pytest.mark.parametrize("broadcast_keys", [0, 100])
+def test_repeated_and_stored_keys_are_compared_and_others_pass(spark, scratch, monkeypatch, broadcast_keys):
+    monkeypatch.setattr(register_store, "BROADCAST_KEYS", broadcast_keys)
+    store, day = RegisterStore(spark, f"{scratch}/store"), dt.date(2020, 1, 1)
+
+    def publish(version, *rows):
+        made_up = [(key, 10, status, given and day.replace(day=given), day.replace(day=came)) for key, status, given, came in rows]
+        store.publish(version, {"status": spark.createDataFrame(made_up, register.STATUS.ddl)})
+
+    publish("1", (1, "a", 1, 2), (1, "b", 2, 3), (2, "a", 1, 2), (2, "a", 1, 2), (3, "a", None, 2), (4, "a", 9, 9), (None, "a", 1, 2), (None, "b", 1, 2))
+    # Key 1 moves, 2 only comes again, 3 gets a date, 4 is older than what is stored, 5 comes twice.
+    publish("2", (1, "b", 5, 4), (2, "a", 1, 4), (3, "a", 5, 4), (4, "z", 1, 4), (5, "a", 1, 4), (5, "b", 1, 4), (6, "a", 1, 4))
+    assert sorted(tuple(r)[3:] for r in store.ledger().collect()) == [(7, 2, 2, 7), (8, 5, 0, 5)]
+    found = {(r.status_id, r.vaccine_status, r.date_given and r.date_given.day, r.extract_date.day) for r in store.table("status").collect()}
+    assert found == {(1, "b", 5, 4), (2, "a", 1, 4), (3, "a", 5, 4), (4, "a", 9, 9), (5, "b", 1, 4), (6, "a", 1, 4), (None, "b", 1, 2)}
+    assert store.table("status").count() == 7 and store.table("status", "1").count() == 5
+
+
 def test_only_touched_partitions_are_written(spark, scratch):
     rows = [(i, i, "x", dt.date(2020, 1, 1 + i % 3), dt.date(2020, 2, 1)) for i in range(9)]
     extract = spark.createDataFrame(rows, register.STATUS.ddl)

@@ -2,6 +2,7 @@ import os
 
 import pytest
 
+from sanitas.sources.csv_files import read_csv_text
 from sanitas.sources.text_lines import read_numbered_lines
 
 
@@ -63,3 +64,10 @@ def test_wrapped_csv_reads_like_plain(spark, scratch):
     with pytest.raises(TypeCheckError):
         read_csv_typed(spark, os.path.join(scratch, "people"), PERSON)
     assert read_csv_text(spark, os.path.join(scratch, "people")).count() == 2
+
+
+def test_wrapping_quotes_come_off_lines_with_any_character(spark, scratch):
+    # Made-up names that hold characters which some programs take for line ends.
+    _write(scratch, "v.csv", ['"vaccine_id,vaccine_name,manufacturer"', '"1,a\u2028b,"', '"2,"c\u0085,",d"\r', '"'])
+    rows = read_csv_text(spark, scratch, wrapped=True).where("vaccine_name IS NOT NULL").collect()
+    assert sorted(map(tuple, rows)) == [("1", "a\u2028b", None), ("2", "c\u0085,", "d")]
