@@ -4,8 +4,8 @@ Every vector is projected on a set of random directions, and each direction
 keeps its rows sorted.  A query looks at a window around its own value in each
 of these arrays.  Rows inside enough windows are candidates, whose inner
 product with the query is then computed.  A query without enough good
-candidates widens its windows in place, which equals hashing again with wider
-buckets, until in the end every row is a candidate.
+candidates widens its windows, which equals hashing again with wider buckets,
+until in the end every row is a candidate.
 
 Rows and queries are cut into blocks that meet pair by pair, so memory is
 bounded at any size; a query's neighbours from all blocks are merged last.
@@ -44,8 +44,12 @@ class SortedProjections:
         turned = np.linalg.qr(np.random.default_rng(seed).normal(size=(dims, dims)))[0]
         self.directions = turned * np.sqrt(dims)
         values = self.points @ self.directions
-        self.order = np.argsort(values, axis=0, kind="stable").T.astype("int32")
-        self.sorted = np.sort(values, axis=0).T.copy()
+        order = np.argsort(values, axis=0, kind="stable")
+        self.sorted = np.take_along_axis(values, order, axis=0).T.copy()
+        # Every row's place in each sorted array, in the smallest type that holds it.
+        places = np.empty(order.shape, np.min_scalar_type(len(rows)))
+        np.put_along_axis(places, order, np.arange(len(rows), dtype=places.dtype)[:, None], axis=0)
+        self.places = places.T.copy()
 
     def candidates(self, queries: np.ndarray, k: int) -> list[np.ndarray]:
         """For every query the rows whose collisions reach the threshold."""
@@ -55,32 +59,29 @@ class SortedProjections:
         sample = points[:: max(1, len(points) // 64)]
         near = np.partition(sample @ self.points.T, -min(k, len(self.points)), axis=1)[:, -min(k, len(self.points))]
         start = max(1e-6, float(np.quantile(np.sqrt(np.maximum(0, 2 - 2 * near)), 0.9)))
-        values = points @ self.directions
+        return self._search(points, k, start)
+
+    def _search(self, points: np.ndarray, k: int, radius: float) -> list[np.ndarray]:
+        values, total = points @ self.directions, len(self.rows)
         allowed = int((1 - SHARE) * len(self.sorted))
-        return [self._search(point, value, k, start, allowed) for point, value in zip(points, values)]
-
-    def _search(self, point: np.ndarray, value: np.ndarray, k: int, radius: float, allowed: int) -> np.ndarray:
-        missed = np.zeros(len(self.rows), dtype="int16")
-        low, high = np.zeros(len(value), dtype=int), np.full(len(value), len(self.rows))
-        first = True
-        while True:
-            for d, (ordered, order) in enumerate(zip(self.sorted, self.order)):
-                start = ordered.searchsorted(value[d] - WINDOW * radius)
-                stop = ordered.searchsorted(value[d] + WINDOW * radius, side="right")
-                if first:
-                    missed[order[:start]] += 1
-                    missed[order[stop:]] += 1
+        out, open_queries = [np.empty(0, dtype=int)] * len(points), np.arange(len(points))
+        while len(open_queries):
+            asked, wider = values[open_queries].T, []
+            start = np.array([s.searchsorted(v - WINDOW * radius) for s, v in zip(self.sorted, asked)])
+            stop = np.array([s.searchsorted(v + WINDOW * radius, side="right") for s, v in zip(self.sorted, asked)])
+            first, width = start.astype(self.places.dtype), (stop - start).astype(self.places.dtype)
+            for i, query in enumerate(open_queries):
+                # A place before the window wraps around to a large number, so one comparison finds all rows outside.
+                outside = self.places - first[:, i, None] >= width[:, i, None]
+                missed = np.add.reduce(outside.view("uint8"), axis=0, dtype=np.min_scalar_type(len(outside)))
+                found = np.flatnonzero(missed <= allowed)
+                near = len(found) >= k and (2 - 2 * self.points[found] @ points[query] <= radius**2).sum() >= k
+                if near or len(found) >= min(k + ENOUGH, total):
+                    out[query] = found
                 else:
-                    missed[order[start : low[d]]] -= 1
-                    missed[order[high[d] : stop]] -= 1
-                low[d], high[d] = start, stop
-            first = False
-            found = np.flatnonzero(missed <= allowed)
-            if len(found) >= min(k + ENOUGH, len(self.rows)):
-                return found
-            if len(found) >= k and (2 - 2 * self.points[found] @ point <= radius**2).sum() >= k:
-                return found
-            radius *= GROWTH
+                    wider.append(query)
+            open_queries, radius = np.array(wider, dtype=int), radius * GROWTH
+        return out
 
 
 def nearest(
@@ -130,8 +131,9 @@ def nearest(
                     near = scores >= np.partition(scores, -k)[-k]
                     found, scores = found[near], scores[near]
                 best = np.lexsort((ids[found], -scores))[:k]
-                out.append(pd.DataFrame({"query_id": query_id, "id": ids[found][best], "score": scores[best]}))
-        return pd.concat(out) if out else pd.DataFrame({"query_id": [], "id": [], "score": []})
+                out.append((np.full(len(best), query_id), ids[found][best], scores[best]))
+        columns = map(np.concatenate, zip(*out)) if out else ([], [], [])
+        return pd.DataFrame(dict(zip(["query_id", "id", "score"], columns)))
 
     keys = ["dims", "a", "b"]
     found = stored.groupBy(*keys).cogroup(asked.groupBy(*keys)).applyInPandas(search, "query_id long, id long, score double")

@@ -81,3 +81,20 @@ def test_few_rows_give_all_candidates(spark):
     rows = [(0, [1.0, 0.0], 0, ""), (1, [0.5, 0.5], 0, ""), (2, [0.5, -0.5], 0, ""), (None, [1.0, 1.0], 0, ""), (0, [1.0, 0.0], 0, "")]
     got = ann.nearest(spark.createDataFrame(rows, SCHEMA), F.col("vec_id") == 0, 20).collect()
     assert [tuple(r) for r in got] == [(0, 1, 1, 0.5), (0, 2, 2, 0.5)]
+
+
+@pytest.mark.parametrize("n", [40, 255, 256, 700])
+def test_candidates_are_the_rows_inside_enough_windows(n):
+    x = np.array([r[1] for r in made_up(n, 8)[:n]])
+    index = ann.SortedProjections(x, np.linalg.norm(x, axis=1).max())
+    queries = x[::9] / np.linalg.norm(x[::9], axis=1, keepdims=True)
+    points = np.column_stack([queries, np.zeros(len(queries))])
+    for point, found in zip(points, index._search(points, 5, 0.3)):
+        apart, radius = np.abs((index.points - point) @ index.directions), 0.3
+        while True:
+            want = np.flatnonzero((apart > ann.WINDOW * radius).sum(axis=1) <= int((1 - ann.SHARE) * apart.shape[1]))
+            near = (2 - 2 * index.points[want] @ point <= radius**2).sum()
+            if near >= 5 or len(want) >= min(5 + ann.ENOUGH, n):
+                break
+            radius *= ann.GROWTH
+        assert found.tolist() == want.tolist()
